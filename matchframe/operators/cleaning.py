@@ -58,10 +58,10 @@ def deduplicate(df: DataFrame, key: Sequence[str],
                 cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key`` for feeds whose rows sharing a key are exact copies.
 
-    ``cluster_by`` (a prefix of the key) hash-partitions the rows first, so a later
-    aggregate or window on that prefix reuses the same partitioning instead of shuffling
-    again. Leave it out when the next step groups by unrelated columns.
+    Rows are hash-partitioned by ``cluster_by`` (a prefix of the key; the whole key when
+    omitted) before copies are dropped. Copies are rare, so combining them map-side would
+    build a hash table of nearly every row for little gain; a plain shuffle is cheaper. A
+    later aggregate or window on the same prefix reuses this partitioning instead of
+    shuffling again.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    return df.dropDuplicates(list(key))
+    return df.repartition(*(cluster_by or key)).dropDuplicates(list(key))

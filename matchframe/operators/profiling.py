@@ -81,27 +81,17 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample standard deviation, min, quartiles and max per numeric column."""
+    """Count, mean, sample standard deviation, min, quartiles and max per numeric column.
+
+    All statistics come from one pass that counts each column's distinct values; a column
+    without values gets count 0 and NULL elsewhere."""
     cols = list(cols or numeric_columns(df))
-    # The deviation is taken of values centred on the column mean (a scalar subquery bound
-    # once per column), which keeps full precision for large values such as ids.
-    means = df.agg(F.struct(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)])
-                   .alias("m")).scalar()
-    centred = df.withColumns({f"__m{i}": means.getField(f"m{i}") for i in range(len(cols))})
-    agg = centred.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count(c).alias(f"n{i}"), F.avg(c).alias(f"m{i}"),
-        F.stddev_samp(F.col(c) - F.col(f"__m{i}")).alias(f"s{i}"),
-        F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"))])
-    moments = _rows_from_aggregate(agg, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                 F.col(f"m{i}").cast("double").alias("mean"),
-                 F.col(f"s{i}").cast("double").alias("std"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(cols)])
-    quartiles = exact_quantiles(long_values(df, cols, as_string=False), ["column_name"],
-                                "value", QUARTILES)
-    joined = moments.join(quartiles, "column_name", "left")
-    return joined.select("column_name", "count", "mean", "std", "min",
+    summary = exact_quantiles(long_values(df, cols, as_string=False), ["column_name"],
+                              "value", QUARTILES)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = names.join(summary, "column_name", "left")
+    return joined.select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("count"),
+                         "mean", "std", "min",
                          *[F.col(quantile_column(p)).alias(name)
                            for p, name in zip(QUARTILES, ("q25", "q50", "q75"))], "max")
 

@@ -28,34 +28,41 @@ def _name(p: float) -> str:
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     chunks: int = 1024) -> DataFrame:
-    """Per group of ``keys``: ``n`` (non-null values) and one double column per probability,
-    named ``q0250`` for 0.25 and so on. Groups without a value, and rows whose key is NULL,
-    give no row."""
+    """Per group of ``keys``: ``n`` (non-null values), ``mean``, ``std`` (sample deviation,
+    NULL below two values), ``min``, ``max`` and one double column per probability, named
+    ``q0250`` for 0.25 and so on. Groups without a value, and rows whose key is NULL, give no
+    row. The moments come from the same value counts, and the deviation sums squared
+    distances from the mean, so it keeps full precision for large values such as ids."""
     keys = list(keys)
     v = F.col(value).cast("double")
     base = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
     for k in keys:
         base = base.where(F.col(k).isNotNull())
     counts = base.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    stats = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"), F.min("__v").alias("__lo"),
-                                      F.max("__v").alias("__hi"))
+    stats = counts.groupBy(*keys).agg(
+        F.sum("__c").alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"),
+        (F.sum(F.col("__v") * F.col("__c")) / F.sum("__c")).alias("__mean"))
     span = F.col("__hi") - F.col("__lo")
     chunk = F.when(span > 0, F.least(F.floor((F.col("__v") - F.col("__lo")) / span * chunks),
                                      F.lit(chunks - 1))).otherwise(F.lit(0)).cast("int")
-    valued = counts.join(stats.select(*keys, "__lo", "__hi"), keys).select(
-        *keys, "__v", "__c", chunk.alias("__k"))
+    spread = F.col("__c") * (F.col("__v") - F.col("__mean")) * (F.col("__v") - F.col("__mean"))
+    valued = counts.join(stats.select(*keys, "__lo", "__hi", "__mean"), keys).select(
+        *keys, "__v", "__c", chunk.alias("__k"), spread.alias("__sq"))
 
     # Prefix sums of the chunk totals: at most ``chunks`` rows per group in the window.
-    totals = valued.groupBy(*keys, "__k").agg(F.sum("__c").alias("__ct"))
+    totals = valued.groupBy(*keys, "__k").agg(F.sum("__c").alias("__ct"),
+                                              F.sum("__sq").alias("__sq"))
     earlier = Window.partitionBy(*keys).orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("__cs", F.coalesce(F.sum("__ct").over(earlier), F.lit(0)))
+    totals = totals.select(*keys, "__k", "__ct",
+                           F.coalesce(F.sum("__ct").over(earlier), F.lit(0)).alias("__cs"),
+                           F.sum("__sq").over(Window.partitionBy(*keys)).alias("__m2"))
 
     # Wanted ranks: floor and ceiling of (n - 1) p, per probability, and the chunk of each.
-    wanted = stats.select(*keys, "__n", F.inline(F.array(*[
+    wanted = stats.select(*keys, "__n", "__lo", "__hi", "__mean", F.inline(F.array(*[
         F.struct(F.lit(i).alias("__i"), F.lit(float(p)).alias("__p")) for i, p in enumerate(probs)
     ])))
     pos = (F.col("__n") - 1) * F.col("__p")
-    wanted = wanted.select(*keys, "__n", "__i", pos.alias("__pos"),
+    wanted = wanted.select(*keys, "__n", "__lo", "__hi", "__mean", "__i", pos.alias("__pos"),
                            F.explode(F.array(F.lit(0), F.lit(1))).alias("__side"))
     wanted = wanted.withColumn("__r", F.when(F.col("__side") == 0, F.floor("__pos"))
                                .otherwise(F.ceil("__pos")).cast("long"))
@@ -71,7 +78,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         (F.col("__cs") + F.col("__before") <= F.col("__r"))
         & (F.col("__r") < F.col("__cs") + F.col("__before") + F.col("__c")))
 
-    parts = [F.first("__n").alias("n")]
+    n = F.first("__n")
+    parts = [n.alias("n"), F.first("__mean").alias("mean"),
+             F.when(n >= 2, F.sqrt(F.first("__m2") / (n - 1))).alias("std"),
+             F.first("__lo").alias("min"), F.first("__hi").alias("max")]
     for i, p in enumerate(probs):
         low = F.max(F.when((F.col("__i") == i) & (F.col("__side") == 0), F.col("__v")))
         high = F.max(F.when((F.col("__i") == i) & (F.col("__side") == 1), F.col("__v")))

@@ -1,11 +1,11 @@
 """Reports derived from the ball feed: batting card, bowling figures, innings progress,
 phases, partnerships, match-ups, extras and the check of match totals against balls.
 
-Balls are de-duplicated with their rows hash-partitioned by innings
-(:func:`unique_balls` with ``cluster_by_innings``), so the per-innings aggregates and windows
-that follow reuse that partitioning instead of shuffling again. Per-innings groups hold a
-few hundred balls at most, whatever the size of the feed. Reports that need a match's season
-aggregate the balls first and join the much smaller result to the match table.
+Balls are de-duplicated with their rows hash-partitioned by match (:func:`unique_balls`),
+so the per-match and per-innings aggregates and windows that follow reuse that partitioning
+instead of shuffling again. A match holds a few hundred balls at most, whatever the size of
+the feed. Reports that need a match's season aggregate the balls first and join the much
+smaller result to the match table.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def _count(condition: Column) -> Column:
 def batting_card(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per batter innings: peak running runs and balls, fours and sixes as striker,
     with the match's season and league."""
-    balls = unique_balls(raw_balls, cluster_by_innings=True)
+    balls = unique_balls(raw_balls)
     card = balls.groupBy("match_id", "innings_id", F.col("batsman1_id").alias("batter_id")).agg(
         F.min("batting_team").alias("batting_team"),
         F.min("batsman1_name").alias("batter_name"),
@@ -43,7 +43,7 @@ def batting_card(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def dismissals(raw_balls: DataFrame) -> DataFrame:
     """(match_id, innings_id, batter_id) of every dismissal in the feed."""
-    balls = unique_balls(raw_balls, cluster_by_innings=True)
+    balls = unique_balls(raw_balls)
     return (balls.where(F.col("wicket_id").isNotNull())
             .select("match_id", "innings_id", dismissed_id().alias("batter_id"))
             .where(F.col("batter_id").isNotNull()).distinct())
@@ -51,7 +51,7 @@ def dismissals(raw_balls: DataFrame) -> DataFrame:
 
 def bowling_figures(raw_balls: DataFrame) -> DataFrame:
     """Figures per bowler innings: legal balls, overs, runs conceded, wickets, dots, extras."""
-    balls = unique_balls(raw_balls, cluster_by_innings=True)
+    balls = unique_balls(raw_balls)
     legal = is_legal()
     agg = balls.groupBy("match_id", "innings_id", F.col("bowler1_id").alias("bowler_id")).agg(
         _count(legal).alias("legal_balls"),
@@ -67,7 +67,7 @@ def bowling_figures(raw_balls: DataFrame) -> DataFrame:
 
 def innings_progression(raw_balls: DataFrame) -> DataFrame:
     """Runs and wickets in each over, with running totals at the end of the over."""
-    balls = unique_balls(raw_balls, cluster_by_innings=True)
+    balls = unique_balls(raw_balls)
     overs = balls.groupBy("match_id", "innings_id", "over").agg(
         F.sum("runs").cast("bigint").alias("over_runs"),
         F.count("wicket_id").alias("over_wickets"))
@@ -102,7 +102,7 @@ def phase_rates(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def partnerships(raw_balls: DataFrame) -> DataFrame:
     """Runs and legal balls of each partnership, numbered by the wicket that ended it."""
-    balls = unique_balls(raw_balls, cluster_by_innings=True)
+    balls = unique_balls(raw_balls)
     fell = F.col("wicket_id").isNotNull()
     earlier = (Window.partitionBy("match_id", "innings_id").orderBy("comment_id")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -14,7 +14,7 @@ from matchframe.functions.parsing import truncated_int
 from matchframe.operators.cleaning import cast_columns, deduplicate, filter_contains
 from matchframe.storage import run_folder
 from matchframe.sources import tables
-from matchframe.sources.schemas import BALL_KEY, DELIVERY_TYPES, INNINGS_KEY
+from matchframe.sources.schemas import BALL_KEY, DELIVERY_TYPES
 
 # Default parameters of the batter queries: a name fragment and one season.
 BATTER_NAME_FRAGMENT = "Vantermoor"
@@ -28,13 +28,14 @@ def season_number() -> Column:
     return truncated_int("season")
 
 
-def unique_balls(balls: DataFrame, cluster_by_innings: bool = False) -> DataFrame:
+def unique_balls(balls: DataFrame) -> DataFrame:
     """One row per ball (``match_id``, ``innings_id``, ``comment_id``).
 
-    With ``cluster_by_innings`` the rows are hash-partitioned by innings first, so a later
-    per-innings or per-match aggregate or window needs no second shuffle.
+    Rows are hash-partitioned by match (a few hundred balls per match, so no hot partition);
+    a later per-match or per-innings aggregate, window or join on ``match_id`` reuses that
+    partitioning instead of shuffling again.
     """
-    return deduplicate(balls, BALL_KEY, INNINGS_KEY if cluster_by_innings else None)
+    return deduplicate(balls, BALL_KEY, ["match_id"])
 
 
 def typed_balls(raw: DataFrame) -> DataFrame:
