@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import distributions, profiling, summaries
 from matchframe.plans.matches import MEASURES, clean_matches, featured, featured_matches
 from matchframe.sources import tables
+from matchframe.storage import store_root
 
 # Categorical columns whose value frequencies the exploration reports.
 CATEGORICAL = ["home_team", "away_team", "toss_won", "toss_decision", "winner", "venue_name",
@@ -126,6 +127,7 @@ def exploration_report(raw: DataFrame) -> DataFrame:
     The cleaned, featured matches are checkpointed once into the shared checkpoint folder,
     so every section reads that stored copy instead of re-deriving it.
     """
+    store_root(raw.sparkSession)
     clean = clean_matches(raw)
     feat = featured_matches(clean).checkpoint()
     text = F.col
