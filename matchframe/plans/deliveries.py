@@ -7,7 +7,7 @@ cannot change a set of distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import truncated_int
@@ -48,21 +48,23 @@ def balls_with_season(raw: DataFrame) -> DataFrame:
     return raw.withColumn("season", season_number()).where(F.col("season").isNotNull())
 
 
-def ingest_deliveries(raw: DataFrame, path: str) -> tuple[DataFrame, Observation]:
+def ingest_deliveries(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Type the raw feed, drop balls without a numeric season and store the rows at ``path``.
 
-    Rows are stored partitioned by season, so season filters in later jobs prune files.
-    Returns the stored table and an observation holding ``raw_rows`` (every input row,
-    copies included) and ``dropped_rows``, gathered during the write without another scan.
+    Rows are stored partitioned by season, so season filters in later jobs prune files. The
+    counts of raw rows (copies included) and of dropped rows are stored beside the table at
+    ``<path>_counts``; that aggregate reads only the season column. Returns the stored table
+    and the stored counts.
     """
     typed = typed_balls(raw)
-    observation = Observation("delivery_ingest")
-    observed = typed.observe(observation, F.count(F.lit(1)).alias("raw_rows"),
-                             F.count_if(F.col("season").isNull()).alias("dropped_rows"))
-    kept = observed.where(F.col("season").isNotNull())
-    kept.write.mode("overwrite").partitionBy("season").parquet(path)
-    stored = raw.sparkSession.read.schema(typed.schema).parquet(path).select(*typed.columns)
-    return stored, observation
+    typed.where(F.col("season").isNotNull()).write.mode("overwrite").partitionBy(
+        "season").parquet(path)
+    counts = typed.agg(F.count(F.lit(1)).alias("raw_rows"),
+                       F.count_if(F.col("season").isNull()).alias("dropped_rows"))
+    counts.write.mode("overwrite").parquet(f"{path}_counts")
+    spark = raw.sparkSession
+    stored = spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+    return stored, spark.read.parquet(f"{path}_counts")
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -77,10 +77,11 @@ def match_outcome_model(matches: DataFrame, holdout_from: int = HOLDOUT_FROM) ->
                            maxIter=100),
     ])
     model = pipeline.fit(train)
-    base_rate = train.agg(F.avg("home_won").alias("rate")).scalar()
+    # The training home-win rate is one number; it is fetched once and used as a literal.
+    base_rate = train.agg(F.avg("home_won")).first()[0]
     scored = model.transform(test).withColumn(
         "p", _clip(vector_to_array("probability")[1]))
-    y, p, b = F.col("home_won"), F.col("p"), _clip(base_rate)
+    y, p, b = F.col("home_won"), F.col("p"), _clip(F.lit(base_rate))
     return scored.groupBy("season").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg(((p >= 0.5).cast("double") == y).cast("double")).alias("accuracy"),

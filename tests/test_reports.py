@@ -208,3 +208,17 @@ def test_core_reports_stay_in_the_jvm_and_prune_columns(spark, data_root):
     text = card._jdf.queryExecution().executedPlan().toString()
     ball_side = text.split("Scan parquet")[0]
     assert ball_side.count("Exchange hashpartitioning(match_id") >= 1
+
+
+def test_ingest_stores_typed_rows_and_counts(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    stored, counts = deliveries.ingest_deliveries(
+        spark.read.parquet(f"{base}/ball_by_ball.parquet"), f"{folder}/balls")
+    raw_rows, dropped = _duck(
+        "SELECT count(*), count(*) FILTER (WHERE TRY_CAST(trim(season) AS DECIMAL(38,10)) IS NULL) "
+        "FROM ball_by_ball", base)[0]
+    row = counts.collect()[0]
+    assert (row["raw_rows"], row["dropped_rows"]) == (raw_rows, dropped)
+    assert stored.count() == raw_rows - dropped
+    assert dict(stored.dtypes)["season"] == "int" and dict(stored.dtypes)["isWide"] == "boolean"
