@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.cricket import (balls_to_overs, dismissed_id, is_four, is_legal,
                                           is_noball, is_six, is_wide, phase_of_over)
+from matchframe.operators.ranking import rank_desc
 from matchframe.plans.deliveries import unique_balls
 from matchframe.sources import tables
 from matchframe.storage import run_folder
@@ -160,6 +161,31 @@ def reconciliation(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
                          "ball_wickets", agrees.alias("agrees"))
 
 
+DEATH_OVERS = (16, 20)
+MIN_DEATH_BALLS = 30
+
+
+def death_overs_bowling(raw_balls: DataFrame, matches: DataFrame,
+                        min_balls: int = MIN_DEATH_BALLS) -> DataFrame:
+    """Bowlers' legal balls, runs conceded, wickets and economy in overs 16-20 per season,
+    ranked by economy (lowest first) among bowlers with at least ``min_balls`` legal balls."""
+    first, last = DEATH_OVERS
+    balls = unique_balls(raw_balls).where(F.col("over").between(first, last))
+    per_match = balls.groupBy("match_id", F.col("bowler1_id").alias("bowler_id")).agg(
+        _count(is_legal()).alias("legal_balls"), F.sum("runs").alias("conceded"),
+        F.count("wicket_id").alias("wickets"))
+    totals = _with_season(per_match, matches).where(F.col("season").isNotNull()).groupBy(
+        "season", "bowler_id").agg(
+        F.sum("legal_balls").cast("bigint").alias("legal_balls"),
+        F.sum("conceded").cast("bigint").alias("conceded"),
+        F.sum("wickets").cast("bigint").alias("wickets"))
+    qualified = totals.where(F.col("legal_balls") >= min_balls).withColumn(
+        "economy", F.lit(6.0) * F.col("conceded") / F.col("legal_balls"))
+    ranked = rank_desc(qualified, ["season"], "economy", ascending=True)
+    return ranked.select("season", "bowler_id", "legal_balls", "conceded", "wickets", "economy",
+                         "rank")
+
+
 # Jobs over a data set folder.
 
 def batting_card_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,3 +221,7 @@ def extras_by_team_season(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scorecard_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconciliation(tables.balls(spark, base_dir), tables.matches(spark, base_dir))
+
+
+def death_overs_specialists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return death_overs_bowling(tables.balls(spark, base_dir), tables.matches(spark, base_dir))
