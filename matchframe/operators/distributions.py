@@ -57,16 +57,16 @@ def _range_row(df: DataFrame, cols: Sequence[str], bins: int) -> Column:
 def with_bins(df: DataFrame, cols: Sequence[str], bins: int = 30,
               suffix: str = "_bin") -> DataFrame:
     """Add ``<col>_bin`` per column (NULL for NULL values), binned over the column's range."""
-    r = _range_row(df, cols, bins)
-    # Bind each range value to a column once; the bin expression then reads plain columns
-    # instead of repeating the subquery.
-    ranged = df.withColumns({f"__{k}{i}": r.getField(f"{k}{i}")
-                             for i in range(len(cols)) for k in ("lo", "hi")})
+    # Bind the subquery to one struct column, then each range value to its own column, so
+    # the plan holds a single copy of the subquery and the bin expression reads plain columns.
+    ranged = df.withColumn("__range", _range_row(df, cols, bins))
+    ranged = ranged.withColumns({f"__{k}{i}": F.col("__range").getField(f"{k}{i}")
+                                 for i in range(len(cols)) for k in ("lo", "hi")})
     return ranged.withColumns({
         f"{c}{suffix}": bin_index(F.col(c).cast("double"), F.col(f"__lo{i}"),
                                   F.col(f"__hi{i}"), bins)
-        for i, c in enumerate(cols)}).drop(*[f"__{k}{i}" for i in range(len(cols))
-                                             for k in ("lo", "hi")])
+        for i, c in enumerate(cols)}).drop("__range", *[f"__{k}{i}" for i in range(len(cols))
+                                                        for k in ("lo", "hi")])
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:

@@ -168,9 +168,9 @@ def correlation(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     x = {c: F.col(c).cast("double") for c in cols}
     means = df.agg(F.struct(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)])
                    .alias("m")).scalar()
-    bound = df.select(*[x[c].alias(f"x{i}") for i, c in enumerate(cols)],
-                      *[means.getField(f"m{i}").alias(f"__m{i}") for i in range(len(cols))])
-    shifted = bound.select(*[(F.col(f"x{i}") - F.col(f"__m{i}")).alias(f"d{i}")
+    # The subquery is bound to one struct column, so the plan holds a single copy of it.
+    bound = df.select(*[x[c].alias(f"x{i}") for i, c in enumerate(cols)], means.alias("__m"))
+    shifted = bound.select(*[(F.col(f"x{i}") - F.col("__m").getField(f"m{i}")).alias(f"d{i}")
                              for i in range(len(cols))])
     schema = "i int, j int, n double, a double, b double, aa double, bb double, ab double"
     partial = shifted.mapInPandas(_pair_moments(len(cols)), schema)
