@@ -24,9 +24,10 @@ def _bucket(cols: Sequence[str], buckets: int) -> Column:
 
 
 def write_keyed_table(df: DataFrame, path: str, bucket_by: Sequence[str],
-                      buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create (or replace) the keyed table at ``path`` from ``df``."""
-    (df.withColumn(BUCKET, _bucket(bucket_by, buckets)).write.mode("overwrite")
+                      buckets: int = DEFAULT_BUCKETS, mode: str = "overwrite") -> None:
+    """Create the keyed table at ``path`` from ``df``; ``mode="errorifexists"`` refuses to
+    replace a table that is already there."""
+    (df.withColumn(BUCKET, _bucket(bucket_by, buckets)).write.mode(mode)
      .partitionBy(BUCKET).parquet(path))
 
 

@@ -185,8 +185,8 @@ def frequent_strikers(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per_batter = (unique_balls(raw).groupBy("batsman1_id")
                   .agg(F.count(F.lit(1)).alias("approx_balls")))
-    total = per_batter.agg(F.sum("approx_balls").alias("__balls"))
-    return (per_batter.crossJoin(F.broadcast(total))
+    total = per_batter.agg(F.sum("approx_balls")).scalar()
+    return (per_batter.withColumn("__balls", total)
             .where(F.col("approx_balls") >= F.lit(share) * F.col("__balls"))
             .select(F.col("batsman1_id").alias("batter_id"), "approx_balls"))
 
