@@ -87,12 +87,12 @@ def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
     key = list(key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch that changed no key writes nothing, so a table folder always holds
-        # data once it exists.
-        if batch.isEmpty():
-            return
         batch.persist()
         try:
+            # A micro-batch that changed no key writes nothing, so a table folder always
+            # holds data once it exists.
+            if batch.isEmpty():
+                return
             if _table_exists(spark, table_path):
                 merge_into(spark, table_path, batch, key, bucket_by=["match_id"])
             else:
