@@ -222,3 +222,17 @@ def test_ingest_stores_typed_rows_and_counts(spark, data_root):
     assert (row["raw_rows"], row["dropped_rows"]) == (raw_rows, dropped)
     assert stored.count() == raw_rows - dropped
     assert dict(stored.dtypes)["season"] == "int" and dict(stored.dtypes)["isWide"] == "boolean"
+
+
+def test_leaders_and_team_history_avoid_whole_group_windows(spark, data_root):
+    from matchframe.plans import bowling
+    base = os.path.join(data_root, "sf0.001")
+    leaders = bowling.bowling_card_season_leaders(spark, base)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "Window" not in leaders
+    prior = teams.prior_win_probabilities(spark, base)._jdf.queryExecution() \
+        .executedPlan().toString()
+    windows = [line for line in prior.split("\n") if "Window [" in line]
+    # Every window over team rows is chunked by year; the only per-team window runs over
+    # one row per team and year.
+    assert windows and all("__chunk" in line for line in windows)
