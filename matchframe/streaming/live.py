@@ -85,6 +85,7 @@ def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
     table at ``table_path`` (bucketed by ``match_id``)."""
     spark = aggregate.sparkSession
     key = list(key)
+    known = {"exists": False}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -93,13 +94,15 @@ def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
             # holds data once it exists.
             if batch.isEmpty():
                 return
-            if _table_exists(spark, table_path):
+            if known["exists"] or _table_exists(spark, table_path):
+                known["exists"] = True
                 merge_into(spark, table_path, batch, key, bucket_by=["match_id"])
             else:
                 # Never replaces a stored table: a wrong answer above fails the batch
                 # instead of losing the state already merged.
                 write_keyed_table(batch.dropDuplicates(key), table_path, ["match_id"],
                                   mode="errorifexists")
+                known["exists"] = True
         finally:
             batch.unpersist()
 
