@@ -5,6 +5,10 @@ buckets its batch touches, replaces rows with the batch's rows of the same key,
 rest, stages the result in a fresh folder, and then overwrites exactly those bucket
 partitions (dynamic partition overwrite). Buckets the batch does not touch are neither read
 nor written, and merging the same batch again gives the same table.
+
+Rows are shuffled by bucket before every write, so each bucket is written by one task as one
+file instead of one small file per task; choose ``buckets`` so that a bucket is a sensible
+file size for the table (the default suits tables up to tens of gigabytes).
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ def write_keyed_table(df: DataFrame, path: str, bucket_by: Sequence[str],
                       buckets: int = DEFAULT_BUCKETS, mode: str = "overwrite") -> None:
     """Create the keyed table at ``path`` from ``df``; ``mode="errorifexists"`` refuses to
     replace a table that is already there."""
-    (df.withColumn(BUCKET, _bucket(bucket_by, buckets)).write.mode(mode)
+    (df.withColumn(BUCKET, _bucket(bucket_by, buckets)).repartition(BUCKET).write.mode(mode)
      .partitionBy(BUCKET).parquet(path))
 
 
@@ -56,5 +60,5 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[s
     merged = kept.select(*columns, BUCKET).unionByName(incoming.select(*columns, BUCKET))
     staging = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
