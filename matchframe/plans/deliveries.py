@@ -162,13 +162,17 @@ def checked_balls(raw: DataFrame, matches: DataFrame) -> DataFrame:
 def quarantine_balls(raw: DataFrame, matches: DataFrame, path: str) -> DataFrame:
     """Store checked balls at ``path`` in one pass, partitioned by outcome: passing balls in
     ``outcome=clean`` (the clean table), failing ones in one partition per rule (the
-    quarantine). Returns the stored quarantine rows with their reason."""
+    quarantine). The number of failing balls per rule is stored at ``<path>_report``; it
+    reads only the quarantine partitions. Returns the stored quarantine rows with their
+    reason."""
     checked = checked_balls(raw, matches).withColumn(
         "outcome", F.coalesce(F.col("reason"), F.lit("clean")))
     checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = raw.sparkSession.read.parquet(path)
-    return (stored.where(F.col("outcome") != "clean")
-            .select("match_id", "innings_id", "comment_id", "reason"))
+    quarantine = (stored.where(F.col("outcome") != "clean")
+                  .select("match_id", "innings_id", "comment_id", "reason"))
+    quarantine_report(quarantine).write.mode("overwrite").parquet(f"{path}_report")
+    return quarantine
 
 
 def quarantine_report(quarantine: DataFrame) -> DataFrame:

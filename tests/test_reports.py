@@ -236,3 +236,27 @@ def test_leaders_and_team_history_avoid_whole_group_windows(spark, data_root):
     # Every window over team rows is chunked by year; the only per-team window runs over
     # one row per team and year.
     assert windows and all("__chunk" in line for line in windows)
+
+
+def test_quarantine_stores_clean_rows_and_a_report(spark):
+    folder = tempfile.mkdtemp(prefix="quarantine-test-")
+    rows = [_ball(1, 1, 1, 4), _ball(1, 1, 1, 4), _ball(1, 1, 2, 0), _ball(9, 1, 1, 1)]
+    raw = spark.createDataFrame(rows, BALL_BY_BALL_SCHEMA)
+    # Made-up bad rows for the test: a flag that is neither True nor False, an over out of
+    # range and a season that is not a number.
+    raw = raw.withColumn("isWide", F.when(F.col("comment_id") == 2, F.lit("maybe"))
+                         .otherwise(F.col("isWide")))
+    raw = raw.unionByName(spark.createDataFrame([_ball(1, 2, 5, 0)], BALL_BY_BALL_SCHEMA)
+                          .withColumn("over", F.lit(21)))
+    raw = raw.unionByName(spark.createDataFrame([_ball(1, 2, 6, 0)], BALL_BY_BALL_SCHEMA)
+                          .withColumn("season", F.lit("NA")))
+    matches = spark.createDataFrame([(1,)], "id long")
+    got = deliveries.quarantine_balls(raw, matches, f"{folder}/checked")
+    reasons = {(r["match_id"], r["innings_id"], r["comment_id"]): r["reason"] for r in got.collect()}
+    assert reasons == {(1, 1, 2): "bad_flag", (9, 1, 1): "unknown_match",
+                       (1, 2, 5): "over_out_of_range", (1, 2, 6): "season_not_numeric"}
+    report = {r["reason"]: r["balls"] for r in spark.read.parquet(f"{folder}/checked_report").collect()}
+    assert report == {"bad_flag": 1, "unknown_match": 1, "over_out_of_range": 1,
+                      "season_not_numeric": 1}
+    clean = spark.read.parquet(f"{folder}/checked").where("outcome = 'clean'")
+    assert clean.count() == 1
