@@ -73,3 +73,22 @@ def test_exact_quantiles_agree_with_numpy(spark, groups, chunks):
         assert got[g]["mean"] == pytest.approx(arr.mean(), rel=1e-9, abs=1e-6)
         if len(arr) > 1:
             assert got[g]["std"] == pytest.approx(arr.std(ddof=1), rel=1e-7, abs=1e-6)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]),
+                          st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=40),
+       st.booleans())
+def test_rank_matches_counting_better_rows(spark, rows, ascending):
+    from matchframe.operators.ranking import rank_desc
+
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, g string, v int")
+    got = {r["id"]: r["rank"] for r in rank_desc(df, ["g"], "v", ascending=ascending).collect()}
+    for i, g, v in data:
+        if v is None:
+            assert got[i] is None
+            continue
+        better = sum(1 for _, h, w in data
+                     if h == g and w is not None and (w < v if ascending else w > v))
+        assert got[i] == 1 + better
