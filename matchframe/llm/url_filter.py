@@ -11,22 +11,17 @@ corpus the answer is therefore exact, and testing needs only the bits.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.llm.bloom import BloomFilter, encode, may_contain, passes
 from matchframe.llm.tables import corpus_table, stored
-from matchframe.llm.textarrays import mix
-
-#: Largest size of one level that is collected and sent to the executors.
-MAX_LEVEL_BYTES = 256 << 20
 
 
 class Rule(NamedTuple):
@@ -39,59 +34,17 @@ RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
          Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
 
 
-class Level(NamedTuple):
-    words: np.ndarray
-    hashes: int
-    seed: int
-
-
-def _positions(keys: np.ndarray, hashes: int, seed: int, bits: int) -> Iterator[np.ndarray]:
-    for number in range(hashes):
-        salt = np.uint64((seed * 64 + number + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-        yield mix(keys + salt) % np.uint64(bits)
-
-
-def _passes(level: Level, keys: np.ndarray) -> np.ndarray:
-    found = np.ones(len(keys), dtype=bool)
-    for at in _positions(keys, level.hashes, level.seed, len(level.words) * 64):
-        found &= (level.words[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)) > 0
-    return found
-
-
-def _member(levels: Sequence[Level], keys: np.ndarray) -> np.ndarray:
+def _member(levels: Sequence[BloomFilter], keys: np.ndarray) -> np.ndarray:
     """A key is listed if the number of levels it passes before one rejects it is odd."""
     passed = np.zeros(len(keys), dtype=np.int64)
     alive = np.arange(len(keys))
     for level in levels:
-        alive = alive[_passes(level, keys[alive])]
+        alive = alive[passes(level, keys[alive])]
         passed[alive] += 1
     return passed % 2 == 1
 
 
-def _encode(keys: DataFrame, count: int, false_share: float, seed: int) -> Level:
-    """One Bloom filter of the keys' hashes, its bits set and merged on the executors."""
-    hashes = max(1, round(-math.log2(false_share)))
-    size = max(1, math.ceil(count * hashes / math.log(2) / 64))
-    if size * 8 > MAX_LEVEL_BYTES:
-        raise ValueError(f"a filter of {count} keys needs {size * 8} bytes; list fewer keys")
-
-    def set_bits(batches):
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            at = np.unique(np.concatenate(list(_positions(values, hashes, seed, size * 64))))
-            word, start = np.unique(at >> np.uint64(6), return_index=True)
-            bits = np.uint64(1) << (at & np.uint64(63))
-            merged = np.bitwise_or.reduceat(bits, start) if len(at) else bits
-            yield pa.record_batch([word.astype(np.int64), merged.view(np.int64)], ["word", "bits"])
-
-    rows = (keys.select("key").mapInArrow(set_bits, "word long, bits long")
-            .groupBy("word").agg(F.bit_or("bits").alias("bits"))).toPandas()
-    words = np.zeros(size, dtype=np.uint64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return Level(words, hashes, seed)
-
-
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
     """Encode which keys of `universe` are in `listed`; both hold one string column, `key`.
 
     The answers are exact for every key of either table. Null keys are ignored; an empty list
@@ -106,20 +59,17 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
                      .join(inside, "key", "left_anti"), "filter_universe")
     others = outside.count()
     share = min(0.5, max(2.0 ** -20, count / max(1, others)))
-    levels: list[Level] = []
+    levels: list[BloomFilter] = []
     current, opposite = inside, outside
     while count:
-        levels.append(_encode(current, count, share if not levels else 0.5, len(levels)))
-        last = levels[-1]
-        passes = F.pandas_udf(
-            lambda keys, level=last: pd.Series(_passes(level, keys.to_numpy(np.int64)
-                                                       .view(np.uint64))), "boolean")
-        current, opposite = stored(opposite.where(passes("key")), "filter_level"), current
+        levels.append(encode(current, count, share if not levels else 0.5, len(levels)))
+        slipped = stored(opposite.where(may_contain(levels[-1])("key")), "filter_level")
+        current, opposite = slipped, current
         count = current.count()
     return levels
 
 
-def contains(spark: SparkSession, levels: Sequence[Level]):
+def contains(spark: SparkSession, levels: Sequence[BloomFilter]):
     """A function from a string column to whether the cascade lists it (null: false)."""
     shared = spark.sparkContext.broadcast(list(levels))
 
