@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.tables import stored
 
 
+def _with_root(edges: DataFrame) -> DataFrame:
+    """Add the smallest of each `a` and its neighbours, without gathering a neighbourhood."""
+    roots = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    return edges.join(roots, "a")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest reachable node of every node that has a link: (node, component).
 
@@ -15,15 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ties each node's neighbours to the smallest of them, first the larger, then the smaller ones,
     until only stars are left. A step moves narrow rows; no neighbourhood is ever collected.
     """
-    smallest = F.least(F.min("b").over(Window.partitionBy("a")), F.col("a"))
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
         .where("a != b").distinct()
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.withColumn("root", smallest).where("b > a")
+        large = (_with_root(both).where("b > a")
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
-        small = large.withColumn("root", smallest)
+        small = _with_root(large)
         edges = stored(
             small.select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
             .where("a != b").distinct(), "components")

@@ -55,7 +55,7 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into (first row, bytes, offsets) slices of bounded size.
 
     A text longer than the bound forms a slice of its own; no text is ever cut.
@@ -72,17 +72,18 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray,
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, first_bytes: int = 0,
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of a slice: (hash, start byte, end byte, row) per word, in text order.
 
-    ASCII letters are lower-cased first. Words never span two texts.
+    ASCII letters are lower-cased first. Words never span two texts. With `first_bytes`, words are
+    hashed by so many of their first bytes only.
     """
     if len(data) == 0:
         none = np.zeros(0, dtype=np.int64)
@@ -101,7 +102,8 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray,
     up, down = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[FOLD_ASCII[data]] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashed = np.minimum(ends, starts + first_bytes) if first_bytes else ends
+    hashes = mix((sums[hashed] - sums[starts]) * down[starts])
     rows = np.searchsorted(offsets, starts, side="right") - 1
     return hashes, starts, ends, rows
 
