@@ -21,15 +21,17 @@ from matchframe.llm.tables import bounded_sample, corpus_table
 from matchframe.llm.textarrays import NOT_LETTER, slices, words
 
 #: Passages are two neighbouring runs of so many words.
-STRIDE = 24
+STRIDE = 16
 #: Items are compared in blocks of at most about so many.
 BLOCK_ITEMS = 10_000
+#: Compared are the words found in at most this share of the documents, and each passage's rarest.
+RARE, LEAST_TERMS = 0.03, 6
 _CHUNK = 1024
 
 
 class Limits(NamedTuple):
     """When a passage is read word by word, and when an item counts as leaked."""
-    cosine: float = 0.5
+    cosine: float = 0.45
     ordered_words: float = 0.65
     with_answer: float = 0.45
     answer_words: int = 6
@@ -248,7 +250,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         often = np.zeros(len(terms))
         often[seen["term"]] = seen["n"]
         idf = np.log((2 + total) / (1 + often))
-        telling = idf >= min(1.0, np.median(idf))
+        telling = idf >= np.log(1 / RARE)
+        for own in parts:
+            at = np.searchsorted(terms, own)
+            telling[at[np.argsort(-idf[at], kind="stable")[:LEAST_TERMS]]] = True
         terms, idf = terms[telling], idf[telling]
         space = fit_space(part.select("text").unionAll(sample), terms, idf)
         vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)
