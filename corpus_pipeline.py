@@ -6,16 +6,14 @@ Run it with `run(spark, folder)`, where the folder holds the tables documents, l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchframe.llm import decontamination, language_id, mixing, near_duplicates, quality
 from matchframe.llm.tables import corpus_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters or in no recognisable language."""
-    rejected = language_id.learn_and_identify(docs).where(
-        (F.col("lang_pred") == "und") | (F.col("score") < 0.1)).select("doc_id")
+    """Drop documents that are in no language at all."""
+    rejected = language_id.learn_and_identify(docs).where("lang_pred = 'und'").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -30,7 +30,7 @@ for _number, (_low, _high) in enumerate(SCRIPTS.values()):
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 
 
 class LanguageModel(NamedTuple):
@@ -90,7 +90,7 @@ def fit_languages(examples: DataFrame) -> LanguageModel:
     table[counts["bucket"], np.searchsorted(names, counts["lang"])] = counts["n"]
     letters, scripts = table[:BUCKETS], table[BUCKETS:]
     scores = np.log((letters + 0.5) / (letters.sum(0) + 0.5 * BUCKETS))
-    scores -= scores.mean(1, keepdims=True)
+    scores -= scores.sum(1, keepdims=True) / max(len(names), 1)
     return LanguageModel(names, scores.astype(np.float32), scripts > 1e-3 * scripts.sum(0))
 
 
@@ -134,7 +134,7 @@ def _label(model: LanguageModel, penalty: float):
 
     def spans_of(data: np.ndarray, offsets: np.ndarray):
         found, rows = _letters(data, offsets), len(offsets) - 1
-        if not len(found.rows):
+        if not len(found.rows) or not width:
             none = np.zeros(0, dtype=np.int64)
             return np.full(rows, width), np.zeros(rows), none, none, none, none
         scores = np.add.reduceat(model.scores[found.buckets], found.first)
@@ -158,7 +158,7 @@ def _label(model: LanguageModel, penalty: float):
                 labels[begins], begins - first[np.searchsorted(texts, found.rows[begins])], size)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             parts = [(row, *spans_of(data, offsets))
                      for row, data, offsets in slices(batch.column("text"), _SLICE)]
             best, score = (np.concatenate([part[n] for part in parts]) for n in (1, 2))
@@ -183,7 +183,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
     `lang_pred` is the language of most letters, `und` for texts that are null or have no letter;
     `score` joins that language's share of the letters with the certainty of the whole text. Spans
     give a language, the number of their first word and of their words. Every row gets one row,
-    repeated rows the same; other columns are ignored.
+    repeated rows the same; other columns are ignored. A model without languages finds `und`.
     """
     kind = documents.schema[key].dataType.simpleString()
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))

@@ -155,7 +155,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 800
                             max_examples).withColumn("label", F.lit(None).cast("int"))
     both = (chosen.select("doc_id", F.col("label").cast("int")).unionAll(others)
             .groupBy("doc_id").agg(F.max("label").alias("label")))
-    rows = _inputs(documents.join(F.broadcast(both), "doc_id"), "label").mapInArrow(
+    read = [name for name in ("doc_id", "text", "source", "lang") if name in documents.columns]
+    rows = _inputs(documents.select(read).join(F.broadcast(both), "doc_id"), "label").mapInArrow(
         _collect_features, "label int, content binary, surroundings binary").toPandas()
     views = [np.frombuffer(b"".join(rows[name]), np.float32).reshape(len(rows), -1).astype(float)
              if len(rows) else np.zeros((0, width))
