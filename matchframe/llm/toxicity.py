@@ -159,13 +159,14 @@ def _document_counts(vocabulary: Vocabulary):
 
 
 def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
-              max_terms: int = 1024, least_strength: float = 30.0,
+              max_terms: int = 1024, least_strength: float = 30.0, least_share: float = 0.3,
               ) -> tuple[Index, tuple[np.ndarray, np.ndarray]]:
     """Index the examples (key, text, label) and fit the calibration; term weights are counted
     over the `text` of all documents. The examples must be a bounded set.
 
-    Terms are kept if their chi-square against the label is over `least_strength`, which chance
-    alone reaches for about one term in ten million.
+    Terms are kept if at least `least_share` of the examples with them are toxic and their
+    chi-square against the label is over `least_strength`, which chance alone reaches for about one
+    term in ten million. Clean texts therefore rarely hold any.
     """
     size, positive = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     n, p = F.col("n").cast("double"), F.col("positive").cast("double")
@@ -173,7 +174,7 @@ def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
     chosen = (examples.select("label", "text")
               .mapInArrow(_label_counts, "term long, n long, positive long").groupBy("term")
               .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-              .where((F.col("n") >= 3) & (n < size) & (surplus > 0))
+              .where((F.col("n") >= 3) & (n < size) & (surplus > 0) & (p >= least_share * n))
               .withColumn("strength", surplus * surplus / (n * (size - n)))
               .where(F.col("strength") * size > least_strength * positive * (size - positive))
               .orderBy(F.desc("strength"), "term").limit(max_terms).select("term").toPandas())
