@@ -181,10 +181,10 @@ def correlation(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     syy = F.col("bb") - F.col("b") * F.col("b") / n
     sxy = F.col("ab") - F.col("a") * F.col("b") / n
     # A column is constant on the pair's rows when its centred sum of squares is zero up to
-    # rounding of the shifted sums.
-    eps = F.lit(1e-12) * (F.col("aa") + F.col("bb") + F.lit(1e-300))
-    r = F.when((n >= 2) & (sxx > eps) & (syy > eps),
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+    # rounding of its own shifted sums, whatever the scale of the other column.
+    varies = (sxx > F.lit(1e-12) * F.col("aa")) & (syy > F.lit(1e-12) * F.col("bb"))
+    r = F.when((n >= 2) & varies,
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / (F.sqrt(sxx) * F.sqrt(syy)))))
     names = F.array(*[F.lit(c) for c in cols])
     pairs = totals.select("i", "j", r.alias("r"))
     both = pairs.select(F.explode(F.array(

@@ -1,8 +1,8 @@
 """Leaders, ranks and group statistics that stay safe when one group is huge.
 
 A window over a whole group puts every row of that group in one task. These operators avoid
-that: leaders come from a grouped maximum joined back, and ranks from a histogram of
-distinct values per group, so the only window runs over distinct values, not rows.
+that: leaders come from a rank of which only the first place is kept, which Spark applies before
+the shuffle, and ranks from a histogram of distinct values per group, so no window runs over rows.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def top_per_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the highest non-null ``value`` of their group; ties kept.
 
-    A group whose values are all NULL yields no row.
+    A group whose values are all NULL yields no row. Spark drops all but the leaders of every
+    task before it shuffles, so the input is read once and no task holds a whole group.
     """
-    best = df.groupBy(*keys).agg(F.max(value).alias("__best"))
-    joined = null_safe_join(df.where(F.col(value).isNotNull()), best, keys)
-    return joined.where(F.col(value) == F.col("__best")).drop("__best")
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(value).desc()))
+    return (df.where(F.col(value).isNotNull()).withColumn("__place", place)
+            .where("__place = 1").drop("__place"))
 
 
 def rank_desc(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank",

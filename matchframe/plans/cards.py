@@ -44,8 +44,7 @@ def batting_card(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def dismissals(raw_balls: DataFrame) -> DataFrame:
     """(match_id, innings_id, batter_id) of every dismissal in the feed."""
-    balls = unique_balls(raw_balls)
-    return (balls.where(F.col("wicket_id").isNotNull())
+    return (raw_balls.where(F.col("wicket_id").isNotNull())
             .select("match_id", "innings_id", dismissed_id().alias("batter_id"))
             .where(F.col("batter_id").isNotNull()).distinct())
 
@@ -118,7 +117,7 @@ def partnerships(raw_balls: DataFrame) -> DataFrame:
 
 def matchups(raw_balls: DataFrame) -> DataFrame:
     """Balls, runs off the bat and dismissals of every striker against every bowler."""
-    balls = unique_balls(raw_balls).where(~is_wide())
+    balls = unique_balls(raw_balls.where(~is_wide()))
     out = dismissed_id() == F.col("batsman1_id")
     agg = balls.groupBy(F.col("batsman1_id").alias("batter_id"),
                         F.col("bowler1_id").alias("bowler_id")).agg(
@@ -170,7 +169,7 @@ def death_overs_bowling(raw_balls: DataFrame, matches: DataFrame,
     """Bowlers' legal balls, runs conceded, wickets and economy in overs 16-20 per season,
     ranked by economy (lowest first) among bowlers with at least ``min_balls`` legal balls."""
     first, last = DEATH_OVERS
-    balls = unique_balls(raw_balls).where(F.col("over").between(first, last))
+    balls = unique_balls(raw_balls.where(F.col("over").between(first, last)))
     per_match = balls.groupBy("match_id", F.col("bowler1_id").alias("bowler_id")).agg(
         _count(is_legal()).alias("legal_balls"), F.sum("runs").alias("conceded"),
         F.count("wicket_id").alias("wickets"))

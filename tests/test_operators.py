@@ -113,6 +113,16 @@ def test_correlation_and_describe_handle_large_and_constant_columns(spark):
     assert std["k"] == 0.0
 
 
+def test_correlation_judges_each_column_by_its_own_scale(spark):
+    rng = np.random.default_rng(8)
+    ids, rates = rng.integers(0, 10**8, 1000), rng.random(1000) / 100
+    df = spark.createDataFrame([(int(i), float(r), 7.5) for i, r in zip(ids, rates)],
+                               "id long, rate double, same double")
+    r = {(x["col_x"], x["col_y"]): x["r"] for x in correlation(df).collect()}
+    assert abs(r["id", "rate"] - np.corrcoef(ids, rates)[0, 1]) < 1e-9
+    assert r["id", "same"] is None and r["same", "rate"] is None
+
+
 def test_leaders_keep_ties_and_skip_null_groups(spark):
     rows = [(1, "a", 5), (1, "b", 5), (1, "c", 2), (2, "d", None), (None, "e", 9), (3, "f", 0)]
     df = spark.createDataFrame(rows, "season int, who string, v int")

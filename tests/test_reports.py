@@ -229,7 +229,8 @@ def test_leaders_and_team_history_avoid_whole_group_windows(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     leaders = bowling.bowling_card_season_leaders(spark, base)._jdf.queryExecution() \
         .executedPlan().toString()
-    assert "Window" not in leaders
+    # Only each task's leaders are shuffled, and the scorecards are read once.
+    assert "WindowGroupLimit" in leaders and leaders.count("FileScan parquet") == 1
     prior = teams.prior_win_probabilities(spark, base)._jdf.queryExecution() \
         .executedPlan().toString()
     windows = [line for line in prior.split("\n") if "Window [" in line]
