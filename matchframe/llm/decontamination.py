@@ -152,13 +152,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True)).clip(1e-9)
 
 
-def _project(space: Space, found: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
+def _project(space: Space, found: np.ndarray, run: np.ndarray, runs: int,
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's place in the space and its number of compared words."""
     known, at = _known(space.terms, found)
     sums = np.zeros((runs, space.directions.shape[1]), np.float32)
     if len(known):
         own, first = np.unique(run[known], return_index=True)
         sums[own] = np.add.reduceat(space.directions[at[known]], first)
-    return sums
+    return sums, np.bincount(run[known], minlength=runs)
 
 
 def _search(shared, limits: Limits):
@@ -171,17 +173,19 @@ def _search(shared, limits: Limits):
                 if not len(found):
                     continue
                 run, text_of = _passages(rows)
-                sums = _project(space, found, run, len(text_of))
-                pairs = sums.copy()
+                sums, compared = _project(space, found, run, len(text_of))
+                pairs, telling = sums.copy(), compared.copy()
                 same = text_of[1:] == text_of[:-1]
                 pairs[:-1][same] += sums[1:][same]
+                telling[:-1][same] += compared[1:][same]
+                busy = np.flatnonzero(telling > 1)  # one shared word proves nothing
                 begins = np.searchsorted(run, np.arange(len(text_of) + 1))
                 ends = np.searchsorted(rows, np.arange(len(offsets)))
                 best: dict[tuple[int, int], tuple] = {}
-                for start in range(0, len(pairs), 4096):
-                    near = _unit(pairs[start:start + 4096]) @ vectors.T
+                for start in range(0, len(busy), 4096):
+                    near = _unit(pairs[busy[start:start + 4096]]) @ vectors.T
                     for at, part in zip(*np.nonzero(near >= limits.cosine)):
-                        item, passage = items[owner[part]], start + at
+                        item, passage = items[owner[part]], busy[start + at]
                         text = text_of[passage]
                         low = max(begins[passage] - item.size // 2, ends[text])
                         high = min(begins[passage] + 2 * STRIDE + item.size, ends[text + 1])
@@ -256,7 +260,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
             telling[at[np.argsort(-idf[at], kind="stable")[:LEAST_TERMS]]] = True
         terms, idf = terms[telling], idf[telling]
         space = fit_space(part.select("text").unionAll(sample), terms, idf)
-        vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)
+        vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)[0]
                                    for own in parts]))
         shared = spark.sparkContext.broadcast((space, items, vectors, owner))
         leaks = leaks.unionAll(rows.mapInArrow(_search(shared, limits), schema))
