@@ -66,6 +66,15 @@ def utc_timestamp(c: Column | str) -> Column:
     return F.coalesce(*with_offset, naive)
 
 
+def strict_timestamp(c: Column | str, label: str) -> Column:
+    """As :func:`utc_timestamp`, but text that is no date fails the job with ``label`` in the
+    error; NULL passes."""
+    c = _col(c)
+    parsed = utc_timestamp(c)
+    message = F.concat(F.lit(f"{label} is not a date and time: '"), c, F.lit("'"))
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -1,64 +1,36 @@
 """Keyed tables stored as Parquet that accept merges (insert or replace by key).
 
-A keyed table is partitioned by a hash bucket of its bucket key. A merge reads only the
-buckets its batch touches, replaces rows with the batch's rows of the same key, inserts the
-rest, stages the result in a fresh folder, and then overwrites exactly those bucket
-partitions (dynamic partition overwrite). Buckets the batch does not touch are neither read
-nor written, and merging the same batch again gives the same table.
+A keyed table is a folder of numbered changes. A merge appends its batch as one change, and a
+reader takes each key's row from the latest change that has it. Nothing stored is ever rewritten or
+deleted, so a merge costs as much as its batch, and a job that stops half-way loses nothing: it
+runs the same change again, and rows written twice count once.
 
-Rows are shuffled by bucket before every write, so each bucket is written by one task as one
-file instead of one small file per task; choose ``buckets`` so that a bucket is a sensible
-file size for the table (the default suits tables up to tens of gigabytes).
+Reading costs one shuffle by key over all changes. When many have gathered, write the table that
+:func:`read_keyed_table` returns as the first change of a new folder.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
+CHANGE = "__change"
 
 
-def _bucket(cols: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
-def write_keyed_table(df: DataFrame, path: str, bucket_by: Sequence[str],
-                      buckets: int = DEFAULT_BUCKETS, mode: str = "overwrite") -> None:
-    """Create the keyed table at ``path`` from ``df``; ``mode="errorifexists"`` refuses to
-    replace a table that is already there."""
-    (df.withColumn(BUCKET, _bucket(bucket_by, buckets)).repartition(BUCKET).write.mode(mode)
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def merge_into(batch: DataFrame, path: str, change: int) -> None:
+    """Insert or replace the rows of ``batch`` in the keyed table at ``path``, creating it if new.
 
+    Higher ``change`` numbers win. Use a number again only to repeat the same batch; rows of one
+    change that share a key are expected to be copies.
+    """
+    (batch.withColumn(CHANGE, F.lit(change).cast("long")).write.mode("append")
+     .partitionBy(CHANGE).parquet(path))
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
-               bucket_by: Sequence[str] | None = None, buckets: int = DEFAULT_BUCKETS,
-               staging_root: str | None = None) -> None:
-    """Insert or replace ``batch`` rows by ``key`` in the keyed table at ``path``.
 
-    ``bucket_by`` must be the columns the table was created with (a subset of ``key``, so
-    that a key always lives in one bucket). Rows of the batch sharing a key are expected
-    to be copies; one of them is kept.
-    """
-    key = list(key)
-    bucket_by = list(bucket_by or key)
-    columns = batch.columns
-    incoming = batch.dropDuplicates(key).withColumn(BUCKET, _bucket(bucket_by, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    # The touched-bucket list holds at most ``buckets`` rows, so broadcasting it is bounded.
-    current = spark.read.parquet(path).join(F.broadcast(touched), BUCKET)
-    kept = current.join(incoming.select(*key), key, "left_anti")
-    merged = kept.select(*columns, BUCKET).unionByName(incoming.select(*columns, BUCKET))
-    staging = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+def read_keyed_table(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """The current row of every key."""
+    latest = Window.partitionBy(*key).orderBy(F.col(CHANGE).desc())
+    return (spark.read.parquet(path).withColumn("__age", F.row_number().over(latest))
+            .where("__age = 1").drop("__age", CHANGE))

@@ -35,6 +35,14 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+def _for_each_column(summary: DataFrame, cols: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """``summary`` with a row for every one of ``cols``: columns it lacks, as those of an empty
+    table, get 0 in ``counts`` and NULL elsewhere."""
+    names = summary.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return names.join(summary, "column_name", "left").fillna(0, list(counts))
+
+
 def _missing(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
@@ -77,7 +85,8 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     fields = [F.struct(F.lit(c).alias("column_name"), _comparable_text(df, c).alias("value"))
               for c in cols]
     pairs = df.select(F.inline(F.array(*fields))).distinct()
-    return pairs.groupBy("column_name").agg(F.count("value").alias("unique_values"))
+    counts = pairs.groupBy("column_name").agg(F.count("value").alias("unique_values"))
+    return _for_each_column(counts, cols, ["unique_values"])
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -88,12 +97,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     cols = list(cols or numeric_columns(df))
     summary = exact_quantiles(long_values(df, cols, as_string=False), ["column_name"],
                               "value", QUARTILES)
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    joined = names.join(summary, "column_name", "left")
-    return joined.select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("count"),
-                         "mean", "std", "min",
-                         *[F.col(quantile_column(p)).alias(name)
-                           for p, name in zip(QUARTILES, ("q25", "q50", "q75"))], "max")
+    return _for_each_column(summary, cols, ["n"]).select(
+        "column_name", F.col("n").alias("count"), "mean", "std", "min",
+        *[F.col(quantile_column(p)).alias(name)
+          for p, name in zip(QUARTILES, ("q25", "q50", "q75"))], "max")
 
 
 def _top_values(long: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def _top_values(long: DataFrame) -> DataFrame:
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count, top value (ties to the smallest) and its frequency per column."""
     cols = list(cols or string_columns(df))
-    tops = _top_values(long_values(df, cols))
+    tops = _for_each_column(_top_values(long_values(df, cols)), cols, ["count", "unique"])
     return tops.select("column_name", "count", "unique", F.col("__best.value").alias("top"),
                        (-F.col("__best.neg")).alias("freq"))
 
@@ -119,7 +126,8 @@ def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> Da
 def describe_temporal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """As :func:`describe_categorical` for timestamps, plus the first and last value."""
     fields = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]
-    tops = _top_values(df.select(F.inline(F.array(*fields))))
+    tops = _for_each_column(_top_values(df.select(F.inline(F.array(*fields)))), cols,
+                            ["count", "unique"])
     return tops.select("column_name", "count", "unique", F.col("__best.value").alias("top"),
                        (-F.col("__best.neg")).alias("freq"), "first", "last")
 

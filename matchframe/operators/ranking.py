@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of each key column."""
-    if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None

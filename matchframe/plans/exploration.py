@@ -139,6 +139,13 @@ def exploration_report(raw: DataFrame) -> DataFrame:
                                       text(source).cast("string").alias("value"))
                              for name, source in items.items()])))
 
+    def cells(df: DataFrame, section: str, column: str, item: str, value: str) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), text(column).alias("column_name"),
+                         text(item).cast("string").alias("item"),
+                         text(value).cast("string").alias("value"))
+
+    box = {k: k for k in ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker",
+                          "outliers"]}
     parts = [
         rows(profiling.schema_profile(raw), "schema", "column_name",
              {"position": "position", "data_type": "data_type",
@@ -153,19 +160,31 @@ def exploration_report(raw: DataFrame) -> DataFrame:
              "column_name", {k: k for k in ["count", "unique", "top", "freq"]}),
         rows(profiling.describe_temporal(feat, TEMPORAL), "temporal", "column_name",
              {k: k for k in ["count", "unique", "top", "freq", "first", "last"]}),
-        rows(summaries.value_counts(feat, CATEGORICAL), "value_counts", "column_name",
-             {"value": "value", "count": "count"}),
-        rows(distributions.histogram(feat, MEASURES), "histogram", "column_name",
-             {"bin": "bin", "bin_start": "bin_start", "count": "count"}),
+        cells(summaries.value_counts(feat, CATEGORICAL), "value_counts", "column_name",
+              "value", "count"),
+        cells(distributions.histogram(feat, MEASURES), "histogram", "column_name", "bin_start",
+              "count"),
         rows(distributions.box_stats(feat, MEASURES), "box", "column_name",
-             {k: k for k in ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                             "outliers"]}),
-        rows(profiling.correlation(feat).withColumn(
-            "pair", F.concat_ws(" ~ ", "col_x", "col_y")), "correlation", "pair", {"r": "r"}),
+             box),
+        cells(distributions.iqr_outliers(feat, MEASURES, ids=["id"]), "outliers", "column_name",
+              "id", "value"),
+        cells(profiling.correlation(feat), "correlation", "col_x", "col_y", "r"),
         rows(summaries.crosstab_counts(feat, "winner", "toss_decision", DECISIONS),
              "crosstab", "winner", {k: k for k in DECISIONS}),
         rows(summaries.pivot_mean(feat, "winner", "toss_decision", "total_score", DECISIONS),
              "pivot_mean", "winner", {k: k for k in DECISIONS}),
+        cells(summaries.group_mean(feat, "winner", "total_score", "mean")
+              .withColumn("measure", F.lit("total_score")), "mean_by_winner", "measure", "winner",
+              "mean"),
+        rows(distributions.box_stats(feat, ["total_score"], by=["winner"]), "box_by_winner",
+             "winner", box),
+        cells(distributions.scatter_points(feat, "total_score", "total_boundaries", hue="winner")
+              .withColumn("point", F.concat_ws(", ", "total_score", "total_boundaries")),
+              "points_by_winner", "winner", "point", "count"),
+        cells(distributions.pair_grid(feat, MEASURES)
+              .withColumn("pair", F.concat_ws(" ~ ", "col_x", "col_y"))
+              .withColumn("bins", F.concat_ws(", ", "bin_x", "bin_y")), "pair_grid", "pair",
+              "bins", "count"),
     ]
     report = parts[0]
     for part in parts[1:]:

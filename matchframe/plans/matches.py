@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import (minutes_between, month_utc, number_or_null, score_part,
-                                          strict_int, utc_timestamp, weekday_utc)
+                                          strict_int, strict_timestamp, weekday_utc)
 from matchframe.operators.cleaning import drop_missing
 from matchframe.operators.ranking import with_group_stat
 from matchframe.sources import tables
@@ -33,7 +33,7 @@ def clean_matches(raw: DataFrame) -> DataFrame:
     """Drop matches without a first-innings score, split both scores into runs and wickets,
     parse the dates and points, drop the score texts and rename columns.
 
-    A score part that is not an integer fails the job.
+    A score part that is not an integer, or a date that cannot be read, fails the job.
     """
     rows = drop_missing(raw, ["first_inning_score"])
     parts: dict[str, Column] = {}
@@ -43,8 +43,8 @@ def clean_matches(raw: DataFrame) -> DataFrame:
         parts[f"wickets_lost_{nth}_inning"] = strict_int(score_part(column, 1),
                                                          f"{column} wickets")
     rows = rows.withColumns(parts).drop(*INNINGS.values())
-    rows = rows.withColumns({"start_date": utc_timestamp("start_date"),
-                             "end_date": utc_timestamp("end_date"),
+    rows = rows.withColumns({"start_date": strict_timestamp("start_date", "start_date"),
+                             "end_date": strict_timestamp("end_date", "end_date"),
                              "points": number_or_null("points")})
     return rows.withColumnsRenamed(MATCH_RENAMES)
 

@@ -2,7 +2,7 @@
 
 Jobs that store a table (typed ball feed, cleaned matches, streaming sinks) write below the
 shared folder the cluster names in ``spark.checkpoint.dir``. When the session has none, the
-folder is set once below the SQL warehouse, which a cluster keeps on shared storage too.
+folder is set once below the SQL warehouse; a cluster whose warehouse is a local folder is refused.
 Each run writes to a fresh sub-folder, so concurrent runs never share files.
 """
 
@@ -22,6 +22,8 @@ def store_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = f"{warehouse.rstrip('/')}/_matchframe_store/{sc.applicationId}"
     sc.setCheckpointDir(conf_dir)
     return (sc.getCheckpointDir() or conf_dir).rstrip("/")

@@ -15,8 +15,6 @@ itself goes to the Parquet file sink, whose commit log makes it exactly-once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from matchframe.functions.cricket import (balls_to_overs, is_four, is_legal, is_noball, is_six,
                                           is_wide)
-from matchframe.operators.merge import merge_into, read_keyed_table, write_keyed_table
+from matchframe.operators.merge import merge_into
 from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA, BALL_KEY
 
 INNINGS_SCORE_KEY = ["match_id", "innings_id"]
@@ -79,32 +77,17 @@ def bowler_figures(stream: DataFrame) -> DataFrame:
 
 
 def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
-                      key: Sequence[str], available_now: bool = False,
+                      files_per_batch: int = 8, available_now: bool = False,
                       trigger_seconds: int | None = None) -> StreamingQuery:
     """Run a streaming aggregate, merging each micro-batch's updated rows into the keyed
-    table at ``table_path`` (bucketed by ``match_id``)."""
-    spark = aggregate.sparkSession
-    key = list(key)
-    known = {"exists": False}
+    table at ``table_path``.
 
+    The number of a micro-batch is that of its change, so the table belongs to this checkpoint:
+    a stream with a new checkpoint needs a new table. Each change is written as
+    ``files_per_batch`` files; its size is bounded by what a micro-batch reads.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # A micro-batch that changed no key writes nothing, so a table folder always
-            # holds data once it exists.
-            if batch.isEmpty():
-                return
-            if known["exists"] or _table_exists(spark, table_path):
-                known["exists"] = True
-                merge_into(spark, table_path, batch, key, bucket_by=["match_id"])
-            else:
-                # Never replaces a stored table: a wrong answer above fails the batch
-                # instead of losing the state already merged.
-                write_keyed_table(batch.dropDuplicates(key), table_path, ["match_id"],
-                                  mode="errorifexists")
-                known["exists"] = True
-        finally:
-            batch.unpersist()
+        merge_into(batch.repartition(files_per_batch), table_path, batch_id)
 
     writer = (aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -120,24 +103,9 @@ def start_unique_feed(stream: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now, trigger_seconds).start()
 
 
-def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_keyed_table(spark, table_path)
-
-
 def _trigger(writer, available_now: bool, trigger_seconds: int | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if trigger_seconds:
         return writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as error:  # a missing path raises an analysis error
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error) or \
-                "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return False
-        raise

@@ -11,7 +11,8 @@ from matchframe.functions.cricket import (balls_to_overs, dismissed_id, first_in
                                           is_four, is_legal, is_six, overs_to_balls,
                                           phase_of_over)
 from matchframe.functions.parsing import (flag, minutes_between, month_utc, number_or_null,
-                                          score_part, strict_int, truncated_int, utc_timestamp,
+                                          score_part, strict_int, strict_timestamp,
+                                          truncated_int, utc_timestamp,
                                           weekday_utc)
 
 
@@ -88,3 +89,12 @@ def test_ball_flags(spark):
         (True, False, False, None, "middle"),
         (False, False, False, None, "death"),
         (True, False, True, None, None)]
+
+
+def test_strict_timestamp_fails_on_text_that_is_no_date(spark):
+    good = spark.createDataFrame([("2021-04-09T14:00Z",), (None,)], "s string")
+    seconds = good.select(F.unix_seconds(strict_timestamp("s", "start")).alias("x")).collect()
+    assert [r["x"] for r in seconds] == [1617976800, None]
+    bad = spark.createDataFrame([("next Friday",)], "s string")
+    with pytest.raises(Exception, match="start is not a date and time: 'next Friday'"):
+        bad.select(strict_timestamp("s", "start")).collect()

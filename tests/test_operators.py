@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators.distributions import box_stats, histogram, pair_grid
-from matchframe.operators.profiling import correlation, describe_numeric
+from matchframe.operators.profiling import (correlation, describe_categorical, describe_numeric,
+                                             describe_temporal, distinct_counts)
 from matchframe.operators.quantiles import approx_quantiles, exact_quantiles
 from matchframe.operators.ranking import rank_desc, top_per_group
 
@@ -130,3 +131,13 @@ def test_leaders_keep_ties_and_skip_null_groups(spark):
     assert top == {(1, "a"), (1, "b"), (3, "f"), (None, "e")}
     ranked = {r["who"]: r["rank"] for r in rank_desc(df, ["season"], "v").collect()}
     assert ranked == {"a": 1, "b": 1, "c": 3, "d": None, "e": 1, "f": 1}
+
+
+def test_profiles_of_an_empty_table_have_a_row_per_column(spark):
+    empty = spark.createDataFrame([], "a int, b string, t timestamp")
+    assert {tuple(r) for r in distinct_counts(empty).collect()} == {("a", 0), ("b", 0), ("t", 0)}
+    assert describe_numeric(empty).select("column_name", "count", "q50").collect() \
+        == [("a", 0, None)]
+    assert [tuple(r) for r in describe_categorical(empty).collect()] == [("b", 0, 0, None, None)]
+    assert [tuple(r) for r in describe_temporal(empty, ["t"]).collect()] \
+        == [("t", 0, 0, None, None, None, None)]

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.operators.merge import merge_into, read_keyed_table, write_keyed_table
-from matchframe.plans import deliveries, exploration, matches, models, ratings, teams
+from matchframe.operators.merge import merge_into, read_keyed_table
+from matchframe.plans import bowling, deliveries, exploration, matches, models, ratings, teams
 from matchframe.sources.csv import read_csv_with_missing_tokens
 from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA
 from matchframe.streaming import live
@@ -149,17 +149,31 @@ def test_csv_reader_handles_quotes_line_breaks_and_tokens(spark):
 
 
 def test_keyed_merge_replaces_inserts_and_is_idempotent(spark):
-    folder = tempfile.mkdtemp(prefix="merge-test-")
-    path = f"{folder}/table"
+    path = f"{tempfile.mkdtemp(prefix='merge-test-')}/table"
     stored = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
-    write_keyed_table(stored, path, ["id"], buckets=4)
+    merge_into(stored, path, 0)
     batch = spark.createDataFrame([(2, "B"), (4, "d"), (4, "d")], "id long, v string")
-    for _ in range(2):
-        merge_into(spark, path, batch, ["id"], buckets=4, staging_root=f"{folder}/staging")
-        got = sorted(tuple(r) for r in read_keyed_table(spark, path).collect())
+    for change in (1, 1, 2):
+        merge_into(batch, path, change)
+        got = sorted(tuple(r) for r in read_keyed_table(spark, path, ["id"]).collect())
         assert got == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
 
 
+def test_keyed_merge_survives_a_stop_while_writing(spark):
+    path = f"{tempfile.mkdtemp(prefix='merge-test-')}/table"
+    first = spark.createDataFrame([(n, "old") for n in range(20)], "id long, v string")
+    second = first.where("id >= 10").withColumn("v", F.lit("new"))
+    broken = F.when(F.col("id") == 15, F.raise_error(F.lit("stopped"))).otherwise(F.col("v"))
+    for change, batch in enumerate([first, second]):
+        with pytest.raises(Exception, match="stopped"):
+            merge_into(batch.withColumn("v", broken), path, change)
+        # Part of the batch had reached the table before the stop.
+        merge_into(batch.where("id % 3 = 0"), path, change)
+        merge_into(batch, path, change)
+    got = sorted(tuple(r) for r in read_keyed_table(spark, path, ["id"]).collect())
+    assert got == [(n, "old" if n < 10 else "new") for n in range(20)]
+
+
 def _ball(match, innings, comment, runs, wicket=None, wide="False", batter=7, bowler=9):
     row = {f.name: None for f in BALL_BY_BALL_SCHEMA.fields}
     row.update(match_id=match, innings_id=innings, comment_id=comment, runs=runs,
@@ -170,24 +184,25 @@ def _ball(match, innings, comment, runs, wicket=None, wide="False", batter=7, bo
     return tuple(row[f.name] for f in BALL_BY_BALL_SCHEMA.fields)
 
 
-def test_stream_counts_late_copies_once_across_a_restart(spark):
+@pytest.mark.parametrize("aggregate, key, expected", [
+    (live.innings_scores, live.INNINGS_SCORE_KEY,
+     [(1, 1, 11, 1, 3, 0.3), (2, 1, 2, 0, 1, 0.1)]),
+    (live.batting_cards, live.BATTING_CARD_KEY,
+     [(1, 1, 7, 4, 4, 0, 0), (2, 1, 7, 1, 1, 0, 0)]),
+    (live.bowler_figures, live.BOWLER_FIGURES_KEY,
+     [(1, 1, 9, 3, 0.3, 11, 1, 1, 1, 0), (2, 1, 9, 1, 0.1, 2, 0, 0, 0, 0)])])
+def test_stream_counts_late_copies_once_across_a_restart(spark, aggregate, key, expected):
     folder = tempfile.mkdtemp(prefix="stream-test-")
-    landing, table, checkpoint = f"{folder}/landing", f"{folder}/scores", f"{folder}/ck"
+    landing, table, checkpoint = f"{folder}/landing", f"{folder}/table", f"{folder}/ck"
     first = [_ball(1, 1, 1, 4), _ball(1, 1, 2, 1, wide="True"), _ball(1, 1, 3, 0, "7.0")]
     late = [_ball(1, 1, 1, 4), _ball(1, 1, 4, 6), _ball(2, 1, 1, 2), _ball(1, 1, 3, 0, "7.0")]
-    spark.createDataFrame(first, BALL_BY_BALL_SCHEMA).write.parquet(f"{landing}/a")
-
-    def run():
+    for name, balls in (("a", first), ("b", late)):
+        spark.createDataFrame(balls, BALL_BY_BALL_SCHEMA).write.parquet(f"{landing}/{name}")
         stream = live.read_ball_stream(spark, f"{landing}/*")
-        live.start_state_table(live.innings_scores(stream), table, checkpoint,
-                               live.INNINGS_SCORE_KEY, available_now=True).awaitTermination()
-
-    run()
-    spark.createDataFrame(late, BALL_BY_BALL_SCHEMA).write.parquet(f"{landing}/b")
-    run()
-    got = sorted(tuple(r) for r in live.read_state_table(spark, table).select(
-        "match_id", "innings_id", "runs", "wickets", "legal_balls", "overs").collect())
-    assert got == [(1, 1, 11, 1, 3, 0.3), (2, 1, 2, 0, 1, 0.1)]
+        live.start_state_table(aggregate(stream), table, checkpoint,
+                               available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in read_keyed_table(spark, table, key).collect())
+    assert got == expected
 
 
 def test_core_reports_stay_in_the_jvm_and_prune_columns(spark, data_root):
@@ -225,7 +240,6 @@ def test_ingest_stores_typed_rows_and_counts(spark, data_root):
 
 
 def test_leaders_and_team_history_avoid_whole_group_windows(spark, data_root):
-    from matchframe.plans import bowling
     base = os.path.join(data_root, "sf0.001")
     leaders = bowling.bowling_card_season_leaders(spark, base)._jdf.queryExecution() \
         .executedPlan().toString()
@@ -261,3 +275,43 @@ def test_quarantine_stores_clean_rows_and_a_report(spark):
                       "season_not_numeric": 1}
     clean = spark.read.parquet(f"{folder}/checked").where("outcome = 'clean'")
     assert clean.count() == 1
+
+
+def test_season_bowling_stores_both_leaderboards(spark):
+    path = f"{tempfile.mkdtemp(prefix='bowling-test-')}/run"
+    rows = [(2021, 1, 1, 5, "A. One ", 9, 2), (2021, 1, 1, 5, "A. One ", 9, 2),
+            (2021, 2, 1, 5, "A. One", 4, 1), (2021, 1, 1, 6, "B. Two", 11, 3),
+            (2022, 3, 1, 6, "B. Two", 2, None), (None, 4, 1, 7, "C. Three", 20, 9)]
+    cards = spark.createDataFrame(rows, "season int, match_id long, innings_id int, "
+                                        "bowler_id long, name string, dots int, wickets int")
+    leaders = bowling.season_bowling(cards, path)
+    assert [tuple(r) for r in leaders.collect()] == [(2021, 5, "A. One", 3),
+                                                     (2021, 6, "B. Two", 3)]
+    dots = spark.read.parquet(f"{path}/dot_balls").orderBy(F.col("dots").desc())
+    assert [tuple(r) for r in dots.collect()] == [("B. Two", 11), ("A. One ", 9), ("A. One", 4),
+                                                  ("B. Two", 2)]
+    assert [tuple(r) for r in bowling.wicket_leaderboard(cards).collect()] == [
+        (2021, 5, "A. One", 3), (2021, 6, "B. Two", 3), (2022, 6, "B. Two", None)]
+    assert sorted(r["max_wickets"] or 0 for r in bowling.bowler_season_max(cards).collect()) \
+        == [0, 3, 3]
+
+
+def test_exploration_report_repeats_its_sections_results(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    report = exploration.match_exploration_report(spark, base).cache()
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert sections >= {"schema", "missing", "distinct", "numeric", "categorical", "temporal",
+                        "value_counts", "histogram", "box", "correlation", "crosstab",
+                        "pivot_mean", "mean_by_winner", "box_by_winner", "points_by_winner",
+                        "pair_grid"}
+    winners = dict(_duck("SELECT winner, count(*) FROM match_summary WHERE winner IS NOT NULL "
+                         "AND first_inning_score IS NOT NULL GROUP BY winner", base))
+    rows = report.where("section = 'value_counts' and column_name = 'winner'").collect()
+    assert {r["item"]: int(r["value"]) for r in rows} == winners
+    means = dict(_duck("SELECT winner, avg(home_runs + away_runs) FROM match_summary WHERE winner "
+                       "IS NOT NULL AND first_inning_score IS NOT NULL GROUP BY winner", base))
+    rows = report.where("section = 'mean_by_winner'").collect()
+    assert {r["item"]: float(r["value"]) for r in rows} == pytest.approx(means)
+    outliers = exploration.iqr_outliers(spark, base).count()
+    assert report.where("section = 'outliers'").count() == outliers
+    report.unpersist()
