@@ -37,10 +37,18 @@ def passes(bloom: BloomFilter, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def encode(keys: DataFrame, count: int, false_share: float, seed: int = 0) -> BloomFilter:
-    """One Bloom filter of the keys' hashes, its bits set and merged on the executors."""
+def encode(keys: DataFrame, count: int, false_share: float, seed: int = 0,
+           max_bytes: int | None = None) -> BloomFilter:
+    """One Bloom filter of the keys' hashes, its bits set and merged on the executors.
+
+    With `max_bytes`, a filter that would be larger is cut to that size: it still passes every
+    listed key, but more of the others. Without it, such a filter is an error.
+    """
     hashes = max(1, round(-math.log2(false_share)))
     size = max(1, math.ceil(count * hashes / math.log(2) / 64))
+    if max_bytes and size * 8 > max_bytes:
+        size = max(1, max_bytes // 8)
+        hashes = max(1, round(size * 64 / count * math.log(2)))
     if size * 8 > MAX_FILTER_BYTES:
         raise ValueError(f"a filter of {count} keys needs {size * 8} bytes; list fewer keys")
 

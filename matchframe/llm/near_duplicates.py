@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.bloom import encode, may_contain
@@ -126,14 +126,13 @@ def _unlinked_neighbours(shared: DataFrame, grouped: DataFrame, signed: DataFram
     The parity bits of two linked sets differ in no more places than the sets in shingles; pairs
     that differ more are dropped inside the join.
     """
-    group = Window.partitionBy("piece")
-    component = F.coalesce("component", "id")
-    open_pieces = (shared.select("piece", "id", "size")
-                   .join(grouped.withColumnRenamed("node", "id"), "id", "left")
-                   .select("piece", "id", "size", component.alias("component"))
-                   .withColumn("mixed", F.min("component").over(group)
-                               != F.max("component").over(group))
-                   .where("mixed").drop("mixed")
+    labelled = (shared.select("piece", "id", "size")
+                .join(grouped.withColumnRenamed("node", "id"), "id", "left")
+                .select("piece", "id", "size", F.coalesce("component", "id").alias("component")))
+    mixed = stored(labelled.groupBy("piece").agg(F.min("component").alias("low"),
+                                                 F.max("component").alias("high"))
+                   .where("low != high").select("piece"), "near_duplicates")
+    open_pieces = (labelled.join(mixed, "piece", "left_semi")
                    .join(signed.select("id", "bits"), "id"))
     a, b = open_pieces.alias("a"), open_pieces.alias("b")
     apart = sum((F.bit_count(F.col("a.bits")[n].bitwiseXOR(F.col("b.bits")[n]))
@@ -147,7 +146,8 @@ def _unlinked_neighbours(shared: DataFrame, grouped: DataFrame, signed: DataFram
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    key: str = "doc_id", text: str = "text") -> DataFrame:
+                    key: str = "doc_id", text: str = "text",
+                    filter_bytes: int = 128 << 20) -> DataFrame:
     """Group documents whose shingle sets overlap: key, n_shingles, component_id.
 
     Words are runs without white space, A-Z lower-cased. Two documents link when their common
@@ -155,7 +155,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     reachable by links, the document's own included. A text with fewer words than a shingle is one
     shingle; null and wordless texts have none and link with nothing. Keys are integers; rows
     repeated with their text are copies of each other. Every input row gives one output row; other
-    columns are ignored.
+    columns are ignored. A filter of at most `filter_bytes` spares most texts without a candidate the
+    exact comparison; a smaller one only spares fewer.
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(rows.mapInArrow(
@@ -163,16 +164,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "id long, size int, first long, second long, keys array<long>, bits array<long>"),
         "near_duplicates")
     same = ["size", "first", "second"]
-    classes = signed.where("size > 0 and id is not null").groupBy(*same).agg(
-        F.min(F.struct("id", "keys", "bits")).alias("one"))
-    group = Window.partitionBy("piece")
-    shared = stored(
-        classes.select("one.id", "size", F.explode("one.keys").alias("piece"))
-        .withColumn("center", F.min(F.struct("id", "size")).over(group))
-        .withColumn("last", F.max("id").over(group))
+    classes = stored(
+        signed.where("size > 0 and id is not null").groupBy(*same)
+        .agg(F.min(F.struct("id", "keys")).alias("one")).select("one.*", "size"), "near_duplicates")
+    pieces = classes.select("id", "size", F.explode("keys").alias("piece"))
+    centers = stored(
+        pieces.groupBy("piece").agg(F.min(F.struct("id", "size")).alias("center"),
+                                    F.max("id").alias("last"))
         .where("last != center.id").drop("last"), "near_duplicates")
+    shared = stored(pieces.join(centers, "piece"), "near_duplicates")
     members = shared.select(F.xxhash64("id").alias("key")).distinct()
-    listed = may_contain(encode(members, members.count(), 0.02))
+    listed = may_contain(encode(members, members.count(), 0.02, max_bytes=filter_bytes))
     sets = stored(
         rows.where(F.col("id").isNotNull() & listed(F.xxhash64("id")))
         .mapInArrow(_with_sets(shingle_words), "id long, shingles array<long>"), "near_duplicates")

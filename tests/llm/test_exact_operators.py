@@ -140,6 +140,8 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     found = near_duplicates.near_duplicates(rows, size, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
         n: (len(own), component[n]) for n, own in enumerate(sets)}
+    crowded = near_duplicates.near_duplicates(rows, size, percent, filter_bytes=8).collect()
+    assert sorted(crowded) == sorted(found)
     assert near_duplicates.near_duplicates(rows.limit(0)).isEmpty()
 
 
