@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import (minutes_between, month_utc, number_or_null, score_part,
-                                          strict_int, strict_timestamp, weekday_utc)
+                                          strict_int, strict_timestamp, utc_timestamp, weekday_utc)
 from matchframe.operators.cleaning import drop_missing
 from matchframe.operators.ranking import with_group_stat
 from matchframe.sources import tables
 from matchframe.sources.schemas import MATCH_RENAMES
 from matchframe.storage import run_folder
 
+SCORE_PATTERN = r"\A[0-9]+(/[0-9]+)?\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?Z\z"
 INNINGS = {"1st": "first_inning_score", "2nd": "second_inning_score"}
 
 # The four match measures shown in distribution charts.
@@ -49,6 +51,49 @@ def clean_matches(raw: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(MATCH_RENAMES)
 
 
+def _stated_time(column: str, strict: bool) -> Column:
+    """The instant that a date text names. Other text gives NULL, or fails the job if ``strict``."""
+    text = F.col(column)
+    instant = F.when(text.rlike(DATE_PATTERN), utc_timestamp(text))
+    if not strict:
+        return instant
+    message = F.concat(F.lit(f"{column} is not a date and time: '"), text, F.lit("'"))
+    return F.when(text.isNotNull() & instant.isNull(), F.raise_error(message)).otherwise(instant)
+
+
+def checked_matches(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The raw matches with ``rules``, the names of all rules that a match breaks.
+
+    With ``strict``, a date that cannot be read fails the job instead.
+    """
+    c = F.col
+    timed = raw.withColumns({"__start": _stated_time("start_date", strict),
+                             "__end": _stated_time("end_date", strict)})
+    broken = {
+        "missing_team": c("home_team").isNull() | c("away_team").isNull(),
+        "missing_first_score": c("first_inning_score").isNull(),
+        "bad_score": (~F.coalesce(c("first_inning_score").rlike(SCORE_PATTERN), F.lit(True))
+                      | ~F.coalesce(c("second_inning_score").rlike(SCORE_PATTERN), F.lit(True))),
+        "bad_date": c("__start").isNull() | (c("end_date").isNotNull() & c("__end").isNull()),
+        "ends_before_start": c("__end") < c("__start"),
+        "winner_not_in_match": (c("winner") != c("home_team")) & (c("winner") != c("away_team")),
+    }
+    rules = F.array_compact(F.array(*[F.when(test, rule) for rule, test in broken.items()]))
+    return timed.withColumn("rules", rules).drop("__start", "__end")
+
+
+def quarantine_matches(raw: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Store the checked matches at ``path`` in one pass: those that break no rule in
+    ``outcome=clean`` (the clean table), the others with their rules in ``outcome=failing`` (the
+    quarantine). Returns one row per quarantined match and rule."""
+    checked = checked_matches(raw, strict).withColumn(
+        "outcome", F.when(F.size("rules") == 0, "clean").otherwise("failing"))
+    checked.write.partitionBy("outcome").parquet(path)
+    stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    return stored.where("outcome = 'failing'").select(F.col("id").alias("match_id"),
+                                                 F.explode("rules").alias("rule"))
+
+
 def featured_matches(clean: DataFrame) -> DataFrame:
     """The cleaned matches with the fifteen features appended."""
     c = F.col
@@ -110,3 +155,7 @@ def match_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return preview(tables.matches(spark, base_dir), ["id"], 5)
+
+
+def match_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarantine_matches(tables.matches(spark, base_dir), run_folder(spark, "match_validation"))

@@ -49,12 +49,11 @@ def _rate(runs: Column, balls: Column) -> Column:
     return F.when(balls != 0, F.lit(6.0) * runs / balls)
 
 
-def standings(rows: DataFrame) -> DataFrame:
-    """League table per league, season and team from the league-stage team rows."""
-    league = rows.where(F.col("stage") == "league")
+def _league_totals(league: DataFrame, *keys: str) -> DataFrame:
+    """Results, runs and balls summed per ``keys`` and team."""
     complete = (F.col("runs_for").isNotNull() & F.col("balls_for").isNotNull()
                 & F.col("runs_against").isNotNull() & F.col("balls_against").isNotNull())
-    table = league.groupBy("league", "season", "team").agg(
+    return league.groupBy(*keys, "team").agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(F.col("won")).alias("won"),
         F.count_if(~F.col("won")).alias("lost"),
@@ -63,19 +62,54 @@ def standings(rows: DataFrame) -> DataFrame:
         F.sum(F.when(complete, F.col("balls_for"))).alias("__bf"),
         F.sum(F.when(complete, F.col("runs_against"))).alias("__ra"),
         F.sum(F.when(complete, F.col("balls_against"))).alias("__ba"))
-    table = table.withColumns({
+
+
+def _placed(totals: DataFrame, *keys: str) -> DataFrame:
+    """Points, run rates and position of every team within its table; ``keys`` name the table."""
+    table = totals.withColumns({
         "points": F.lit(2) * F.col("won") + F.col("no_result"),
         "run_rate_for": _rate(F.col("__rf"), F.col("__bf")),
         "run_rate_against": _rate(F.col("__ra"), F.col("__ba"))})
     table = table.withColumn("net_run_rate", F.col("run_rate_for") - F.col("run_rate_against"))
     # A league season holds at most ten teams, so this window is small by construction.
-    order = Window.partitionBy("league", "season").orderBy(
+    order = Window.partitionBy(*keys).orderBy(
         F.col("points").desc(), F.col("net_run_rate").desc_nulls_last(), F.col("team").asc())
-    return table.select("league", "season", "team", "played", "won", "lost", "no_result",
+    return table.select(*keys, "team", "played", "won", "lost", "no_result",
                         "points", "run_rate_for", "run_rate_against", "net_run_rate",
                         F.row_number().over(order).cast("int").alias("position"))
 
 
+def standings(rows: DataFrame) -> DataFrame:
+    """League table per league, season and team from the league-stage team rows."""
+    season = ["league", "season"]
+    return _placed(_league_totals(rows.where(F.col("stage") == "league"), *season), *season)
+
+
+def table_progression(rows: DataFrame) -> DataFrame:
+    """The league table after every match day of a league season.
+
+    A team's totals up to one of its match days hold until its next one, so they are repeated for
+    the season's match days in between. A season has some dozens of match days.
+    """
+    day = ["league", "season", "match_date"]
+    daily = _league_totals(rows.where(F.col("stage") == "league")
+                           .withColumn("match_date", utc_date("start_date"))
+                           .where(F.col("match_date").isNotNull()), *day)
+    season = Window.partitionBy("league", "season")
+    team = Window.partitionBy("league", "season", "team").orderBy("match_date")
+    so_far = team.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [c for c in daily.columns if c not in (*day, "team")]
+    following = F.lead("match_date").over(team)
+    held = daily.select("league", "season", "team", F.col("match_date").alias("since"),
+                        following.alias("until"),
+                        F.collect_set("match_date").over(season).alias("days"),
+                        *[F.sum(c).over(so_far).alias(c) for c in sums])
+    days = F.filter("days", lambda d: (d >= F.col("since"))
+                    & (F.col("until").isNull() | (d < F.col("until"))))
+    return _placed(held.withColumn("match_date", F.explode(days)), *day).select(
+        *day, "team", "played", "won", "points", "position")
+
+
 def run_rate_consistency(rows: DataFrame) -> DataFrame:
     """Mean, minimum and sample deviation of each team's season run rates (all stages)."""
     both = F.col("runs_for").isNotNull() & F.col("balls_for").isNotNull()
@@ -377,3 +411,7 @@ def head_to_head_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def captain_records_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
     return captain_records(tables.matches(spark, base_dir))
+
+
+def league_table_progression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_progression(team_rows(tables.matches(spark, base_dir)))

@@ -50,6 +50,11 @@ BOWLING_SCORECARD_SCHEMA = _schema(
     " wickets int, economy double, dots int, fours_conceded int, sixes_conceded int, wides int,"
     " noballs int")
 
+# One row per wicket: how it fell.
+DISMISSALS_SCHEMA = _schema(
+    "match_id bigint, innings_id int, comment_id int, batter_id bigint, kind string,"
+    " fielder_id bigint")
+
 # The thirty typed columns of the ball feed and the type each one gets.
 DELIVERY_TYPES: dict[str, str] = {
     "comment_id": "int", "season": "int", "match_id": "bigint", "innings_id": "int",

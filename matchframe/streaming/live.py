@@ -76,6 +76,19 @@ def bowler_figures(stream: DataFrame) -> DataFrame:
                       "dots", "wides", "noballs")
 
 
+def wicket_log(balls: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """One row per wicket once both its ball and its dismissal record have arrived.
+
+    Either record may come first, by any distance, so both streams' wickets stay in the state
+    store: about one ball in twenty, with the few columns of the log.
+    """
+    fallen = balls.where(F.col("wicket_id").isNotNull()).select(
+        *BALL_KEY, "over", F.col("bowler1_id").alias("bowler_id"),
+        F.col("wkt_batsman_name").alias("batter_name")).dropDuplicates(BALL_KEY)
+    return fallen.join(dismissals.dropDuplicates(BALL_KEY), BALL_KEY).select(
+        *BALL_KEY, "over", "bowler_id", "batter_id", "batter_name", "kind", "fielder_id")
+
+
 def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
                       files_per_batch: int = 8, available_now: bool = False,
                       trigger_seconds: int | None = None) -> StreamingQuery:
@@ -94,13 +107,20 @@ def start_state_table(aggregate: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now, trigger_seconds).start()
 
 
+def start_log(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = False,
+              trigger_seconds: int | None = None) -> StreamingQuery:
+    """Append the rows of a stream to Parquet at ``table_path``, each exactly once."""
+    writer = (rows.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", table_path))
+    return _trigger(writer, available_now, trigger_seconds).start()
+
+
 def start_unique_feed(stream: DataFrame, table_path: str, checkpoint: str,
                       available_now: bool = False,
                       trigger_seconds: int | None = None) -> StreamingQuery:
     """Write the de-duplicated feed to Parquet at ``table_path``, exactly once."""
-    writer = (unique_ball_stream(stream).writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", table_path))
-    return _trigger(writer, available_now, trigger_seconds).start()
+    return start_log(unique_ball_stream(stream), table_path, checkpoint, available_now,
+                     trigger_seconds)
 
 
 def _trigger(writer, available_now: bool, trigger_seconds: int | None):

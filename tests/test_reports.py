@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchframe.operators.merge import merge_into, read_keyed_table
 from matchframe.plans import bowling, deliveries, exploration, matches, models, ratings, teams
 from matchframe.sources.csv import read_csv_with_missing_tokens
-from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA
+from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA, DISMISSALS_SCHEMA
 from matchframe.streaming import live
 
 
@@ -315,3 +315,50 @@ def test_exploration_report_repeats_its_sections_results(spark, data_root):
     outliers = exploration.iqr_outliers(spark, base).count()
     assert report.where("section = 'outliers'").count() == outliers
     report.unpersist()
+
+
+def test_match_validation_names_every_broken_rule(spark, tmp_path):
+    # Matches made up for the test, each with its own faults.
+    good = ("HOM", "AWY", "150/3", "149", "2021-04-09T14:00Z", "2021-04-09T17:30:00Z", "HOM")
+    rows = {1: (good, set()),
+            2: ((None, *good[1:]), {"missing_team"}),
+            3: (("HOM", "AWY", None, "12/", *good[4:]), {"missing_first_score", "bad_score"}),
+            4: ((*good[:4], "2021-02-30T14:00Z", None, None), {"bad_date"}),
+            5: ((*good[:5], "2021-04-09T13:59Z", "OTH"), {"ends_before_start", "winner_not_in_match"}),
+            6: ((*good[:4], "2021-04-09 14:00", "soon", "AWY"), {"bad_date"}),
+            7: ((*good[:2], "150/3\n", None, good[4], None, None), {"bad_score"})}
+    raw = spark.createDataFrame(
+        [(i, *values) for i, (values, _) in rows.items()],
+        "id long, home_team string, away_team string, first_inning_score string,"
+        " second_inning_score string, start_date string, end_date string, winner string")
+    path = str(tmp_path / "checked")
+    broken = matches.quarantine_matches(raw, path).collect()
+    assert len(broken) == len({tuple(r) for r in broken})
+    assert {tuple(r) for r in broken} == {(i, r) for i, (_, rules) in rows.items() for r in rules}
+    clean = spark.read.parquet(path).where("outcome = 'clean'")
+    assert [r["id"] for r in clean.collect()] == [1]
+    with pytest.raises(Exception, match="is not a date and time"):
+        matches.checked_matches(raw, strict=True).collect()
+
+
+def test_wicket_log_waits_for_both_records(spark, tmp_path):
+    # Wickets made up for the test: one whose records arrive in either order, with late copies.
+    def deliver(feed, name, rows, schema):
+        (spark.createDataFrame([{f.name: r.get(f.name) for f in schema} for r in rows], schema)
+         .coalesce(1).write.parquet(f"{tmp_path}/{feed}/{name}"))
+
+    def run():
+        balls = live.read_ball_stream(spark, f"{tmp_path}/balls/*")
+        fallen = live.read_ball_stream(spark, f"{tmp_path}/dismissals/*", schema=DISMISSALS_SCHEMA)
+        live.start_log(live.wicket_log(balls, fallen), f"{tmp_path}/log", f"{tmp_path}/progress",
+                       available_now=True).awaitTermination()
+        return sorted(r["comment_id"] for r in spark.read.parquet(f"{tmp_path}/log").collect())
+
+    ball = lambda n, wicket="7.0": {"match_id": 1, "innings_id": 1, "comment_id": n, "wicket_id": wicket}
+    how = lambda n: {"match_id": 1, "innings_id": 1, "comment_id": n, "batter_id": 7, "kind": "lbw"}
+    deliver("balls", "a", [ball(1), ball(2), ball(3, None)], BALL_BY_BALL_SCHEMA)
+    deliver("dismissals", "a", [how(2), how(3), how(4)], DISMISSALS_SCHEMA)
+    assert run() == [2]
+    deliver("balls", "b", [ball(2), ball(4)], BALL_BY_BALL_SCHEMA)
+    deliver("dismissals", "b", [how(1), how(2)], DISMISSALS_SCHEMA)
+    assert run() == [1, 2, 4]
