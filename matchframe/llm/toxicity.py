@@ -159,25 +159,28 @@ def _document_counts(vocabulary: Vocabulary):
 
 
 def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
-              max_terms: int = 1024, least_strength: float = 30.0, least_share: float = 0.3,
+              least_strength: float = 30.0, least_share: float = 0.3,
               ) -> tuple[Index, tuple[np.ndarray, np.ndarray]]:
     """Index the examples (key, text, label) and fit the calibration; term weights are counted
     over the `text` of all documents. The examples must be a bounded set.
 
     Terms are kept if at least `least_share` of the examples with them are toxic and their
     chi-square against the label is over `least_strength`, which chance alone reaches for about one
-    term in ten million. Clean texts therefore rarely hold any.
+    term in ten million. Clean texts therefore rarely hold any. Equal texts count once, so a
+    much-copied example can't make terms of its harmless words.
     """
-    size, positive = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    totals = F.count("*"), F.coalesce(F.sum("label"), F.lit(0))
+    distinct = examples.groupBy("text").agg(F.max("label").alias("label"))
+    size, positive = distinct.agg(*totals).first()
     n, p = F.col("n").cast("double"), F.col("positive").cast("double")
     surplus = p * size - n * positive
-    chosen = (examples.select("label", "text")
+    chosen = (distinct.select("label", "text")
               .mapInArrow(_label_counts, "term long, n long, positive long").groupBy("term")
               .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
               .where((F.col("n") >= 3) & (n < size) & (surplus > 0) & (p >= least_share * n))
               .withColumn("strength", surplus * surplus / (n * (size - n)))
               .where(F.col("strength") * size > least_strength * positive * (size - positive))
-              .orderBy(F.desc("strength"), "term").limit(max_terms).select("term").toPandas())
+              .select("term").toPandas())
     vocabulary = Vocabulary(chosen["term"].to_numpy(np.int64).view(np.uint64))
     spread = (documents.select("text").mapInArrow(_document_counts(vocabulary), "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
@@ -203,6 +206,7 @@ def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
                               bounds[blocks::blocks].reshape(len(idf), 1)])
     highest = np.zeros(len(idf) * blocks)
     np.maximum.at(highest, place, weights[order])
+    size, positive = examples.agg(*totals).first()
     silent = max(size - len(keys), 0)
     index = Index(vocabulary, idf, starts, number[order], weights[order],
                   highest.reshape(len(idf), blocks), labels, keys,

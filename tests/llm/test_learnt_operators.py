@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -59,6 +60,25 @@ def test_toxicity_is_told_by_the_nearest_examples(spark):
     assert {r.score for r in unknown} == {0.5}
 
 
+def test_copies_and_many_terms_leave_no_toxic_term_out(spark):
+    rng = random.Random(7)
+    plain = ["".join(letters) for letters in itertools.product("bdfgk", "aeiou", "lmnrst", "aeiou",
+                                                               "vwz")]
+    made = [(_text(rng, ENGLISH), 0) for _ in range(300)]
+    insults = [(_text(rng, ENGLISH) + " snarg", 1) for _ in range(12)]  # stands for an insult
+    copied = [(" ".join(plain), 1)] * 40
+    varied = [(f"{' '.join(plain)} {_text(rng, ENGLISH)}", 1) for _ in range(40)]
+    rows = spark.createDataFrame([(0, "you snarg"), (1, " ".join(plain[:9]))],
+                                 "doc_id long, text string")
+    for others, harmless in ((copied, True), (varied, False)):
+        examples = spark.createDataFrame(
+            [(n, *row) for n, row in enumerate(made + insults + others)],
+            "key long, text string, label int")
+        found = sorted(toxicity.score_toxicity(rows, examples).collect(), key=lambda r: r.doc_id)
+        assert found[0].score >= 0.3 and found[0].evidence[0].label == 1
+        assert (not found[1].evidence) == harmless
+
+
 def test_block_order_gives_the_exact_nearest():
     rng = np.random.default_rng(4)
     dense = rng.random((300, 8)) * (rng.random((300, 8)) < 0.4)
