@@ -2,10 +2,10 @@
 
 Texts are TF-IDF vectors over words and word beginnings whose presence depends on the label in the
 examples. The nearest examples by exact cosine come from an inverted index: a term's postings lie in
-blocks of neighbouring examples, each with its highest weight. Blocks are visited in the order of
-the cosine they could hold at best, until no block left can improve on the examples found. Votes
-are weighted by nearness and turned into probabilities by a monotone fit on the examples themselves,
-each judged without its own vote.
+blocks of neighbouring examples, each with its highest weight. The blocks that could hold the highest
+cosines are searched first, then all others that can still improve on the examples found. Votes are
+weighted by nearness and turned into probabilities by a monotone fit on the examples themselves, each
+judged without its own vote.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from matchframe.llm.textarrays import NOT_LETTER, slices, words
 #: Besides whole words, their first so many bytes are terms, which covers inflected forms.
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
+#: So many of the most promising blocks are searched before the bound for the others is set.
+FIRST_BLOCKS = 8
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,23 +95,35 @@ def _vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarra
     return weights / np.sqrt((weights * weights).sum())
 
 
+def _cosines(index: Index, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray,
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """The examples in these blocks that share a term, with their cosines, in one sparse product."""
+    begins = index.starts[terms[:, None], blocks]
+    sizes = index.starts[terms[:, None], blocks + 1] - begins
+    weights = np.repeat(weights, sizes.sum(1))
+    begins, sizes = begins.ravel(), sizes.ravel()
+    at = np.arange(len(weights)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+    cosines = np.bincount(index.examples[at], weights * index.weights[at])
+    hits = np.flatnonzero(cosines > 0)
+    return hits, cosines[hits]
+
+
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, count: int,
             without: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The examples of highest cosine, best first, ties to the lower number."""
     bounds = weights @ index.highest[terms]
     order = np.argsort(-bounds, kind="stable")
+    order = order[bounds[order] > 0]
     best, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-    for block in order:
-        if bounds[block] <= 0 or len(best) == count and bounds[block] < scores[-1] - 1e-12:
-            break
-        cosines = np.zeros(BLOCK)
-        for term, weight in zip(terms, weights):
-            part = slice(index.starts[term, block], index.starts[term, block + 1])
-            cosines[index.examples[part] - block * BLOCK] += weight * index.weights[part]
-        hits = np.flatnonzero(cosines > 0)
-        hits = hits[hits + block * BLOCK != without]
-        best = np.append(best, hits + block * BLOCK)
-        scores = np.append(scores, cosines[hits])
+    for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+        if len(best) == count:
+            blocks = blocks[bounds[blocks] >= scores[-1] - 1e-12]
+        hits, cosines = _cosines(index, terms, weights, blocks)
+        other = hits != without
+        best, scores = np.append(best, hits[other]), np.append(scores, cosines[other])
+        if len(best) > count:
+            near = scores >= np.partition(scores, -count)[-count] - 1e-11
+            best, scores = best[near], scores[near]
         ranked = np.lexsort((best, -scores.round(12)))[:count]
         best, scores = best[ranked], scores[ranked]
     return best, scores
@@ -159,15 +173,14 @@ def _document_counts(vocabulary: Vocabulary):
 
 
 def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
-              least_strength: float = 30.0, least_share: float = 0.3,
+              least_strength: float = 30.0,
               ) -> tuple[Index, tuple[np.ndarray, np.ndarray]]:
     """Index the examples (key, text, label) and fit the calibration; term weights are counted
     over the `text` of all documents. The examples must be a bounded set.
 
-    Terms are kept if at least `least_share` of the examples with them are toxic and their
-    chi-square against the label is over `least_strength`, which chance alone reaches for about one
-    term in ten million. Clean texts therefore rarely hold any. Equal texts count once, so a
-    much-copied example can't make terms of its harmless words.
+    Terms are kept if toxic examples hold them more often and their chi-square against the label is
+    over `least_strength`, which chance alone reaches for about one term in ten million. Equal texts
+    count once, so a much-copied example can't make terms of its harmless words.
     """
     totals = F.count("*"), F.coalesce(F.sum("label"), F.lit(0))
     distinct = examples.groupBy("text").agg(F.max("label").alias("label"))
@@ -177,7 +190,7 @@ def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
     chosen = (distinct.select("label", "text")
               .mapInArrow(_label_counts, "term long, n long, positive long").groupBy("term")
               .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-              .where((F.col("n") >= 3) & (n < size) & (surplus > 0) & (p >= least_share * n))
+              .where((F.col("n") >= 3) & (n < size) & (surplus > 0))
               .withColumn("strength", surplus * surplus / (n * (size - n)))
               .where(F.col("strength") * size > least_strength * positive * (size - positive))
               .select("term").toPandas())

@@ -79,6 +79,16 @@ def test_copies_and_many_terms_leave_no_toxic_term_out(spark):
         assert (not found[1].evidence) == harmless
 
 
+def test_terms_of_mostly_clean_examples_are_searched_too(spark):
+    rng = random.Random(8)
+    made = [(n, _text(rng, ENGLISH) + (" murk" if n % 20 == 0 or n % 5 == 1 else ""),
+             int(n % 20 == 0)) for n in range(800)]
+    examples = spark.createDataFrame(made, "key long, text string, label int")
+    rows = spark.createDataFrame([(0, "some murk")], "doc_id long, text string")
+    found = toxicity.score_toxicity(rows, examples).first()
+    assert len(found.evidence) == 3 and 0 < found.score < 0.5
+
+
 def test_block_order_gives_the_exact_nearest():
     rng = np.random.default_rng(4)
     dense = rng.random((300, 8)) * (rng.random((300, 8)) < 0.4)
