@@ -38,7 +38,7 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sample what is left to the target shares of sources, languages and topics."""
-    return mixing.mix_corpus(docs)
+    return mixing.mix_corpus(docs, keep=mixing.KEPT)
 
 
 STAGES = [

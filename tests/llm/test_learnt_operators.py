@@ -149,6 +149,18 @@ def test_mixture_samples_by_probability(spark):
     assert mixing.mix_corpus(rows.limit(0)).isEmpty()
 
 
+def test_tiny_groups_do_not_shrink_the_mixture(spark, tmp_path):
+    made = [(n, "one two three four", "big" if n % 4 else "small", "en" if n % 3 else "de")
+            for n in range(6000)] + [(9000, "one two", None, "en"), (9001, "one", "small", "xx")]
+    spark.createDataFrame(made, "doc_id long, text string, source string, lang string"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.document_mixture(spark, str(tmp_path)).toPandas()
+    assert found["n_tokens"].sum() == pytest.approx(mixing.KEPT * 24_003, rel=0.05)
+    assert {9000, 9001} <= set(found["doc_id"]) and found["probability"].max() <= 1
+    counts = found["source"].value_counts()
+    assert counts["small"] / counts["big"] == pytest.approx((1 / 3) ** 0.7, rel=0.1)
+
+
 def test_leaked_and_reworded_items_are_found(spark):
     rng = random.Random(6)
     names = [f"{a}{b}{c}" for a in "bdfgk" for b in ("an", "er", "il", "os") for c in "mnrst"]
