@@ -2,9 +2,10 @@
 
 Passages and items are TF-IDF vectors over the benchmark's words. A randomised singular value
 decomposition, its sums formed on the executors, gives the directions that matter; in their space
-every passage of every document is compared with all items by cosine. Near ones are then read word
-by word: an item counts as leaked if most of its words appear in order, or a good part of them
-together with its answer, the last words of the item.
+passages of several lengths in every document are compared with all items by cosine. Near ones are
+then read word by word: an item counts as leaked if most of its words appear in order, or a good part
+of them together with its answer, the last words of the item. Unchanged items are also found exactly,
+by the shingle of their first words.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.tables import bounded_sample, corpus_table
-from matchframe.llm.textarrays import NOT_LETTER, slices, words
+from matchframe.llm.textarrays import NOT_LETTER, shingles, slices, words
 
-#: Passages are two neighbouring runs of so many words.
+#: Items are cut into parts of two neighbouring runs of so many words.
 STRIDE = 16
+#: Passages of documents start at every so many words and are up to so many such steps long, two at
+#: least: short ones aren't diluted by the text around a short item.
+STEP, MOST_STEPS = 8, 4
 #: Items are compared in blocks of at most about so many.
 BLOCK_ITEMS = 10_000
 #: Compared are the words found in at most this share of the documents, and each passage's rarest.
@@ -47,6 +51,7 @@ class Item(NamedTuple):
     places: dict[int, int]  # word -> bits of its places in the item
     size: int
     answer: tuple[int, ...]
+    words: np.ndarray
 
 
 def _known(terms: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +59,11 @@ def _known(terms: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(terms[at] == found), at
 
 
-def _passages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split each text's words into runs of STRIDE: run of every word, text of every run."""
+def _passages(rows: np.ndarray, size: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
+    """Split each text's words into runs of `size`: run of every word, text of every run."""
     texts, first = np.unique(rows, return_index=True)
     place = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
-    begins = place % STRIDE == 0
+    begins = place % size == 0
     return np.cumsum(begins) - 1, rows[begins]
 
 
@@ -163,41 +168,71 @@ def _project(space: Space, found: np.ndarray, run: np.ndarray, runs: int,
     return sums, np.bincount(run[known], minlength=runs)
 
 
-def _search(shared, limits: Limits):
+def _whole_items(items: list[Item], openings: np.ndarray, order: np.ndarray, size: int,
+                 found: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, Item]]:
+    """Text and item wherever all words of an item stand unchanged.
+
+    `openings` are the sorted shingles of the items' first `size` words, `order` their items.
+    """
+    hashes, texts = shingles(found, rows, size)
+    hits, _ = _known(openings, hashes)
+    own, first = np.unique(texts, return_index=True)
+    text = np.searchsorted(own, texts[hits])
+    places = np.searchsorted(rows, own)[text] + hits - first[text]
+    for hit, place in zip(hits, places):
+        low, high = (np.searchsorted(openings, hashes[hit], side) for side in ("left", "right"))
+        for item in (items[number] for number in order[low:high]):
+            end = place + item.size
+            if (end <= len(rows) and rows[end - 1] == rows[place]
+                    and np.array_equal(found[place:end], item.words)):
+                yield int(rows[place]), item
+
+
+def _search(shared, limits: Limits, least_words: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, items, vectors, owner = shared.value
+        openings = np.array([shingles(item.words[:least_words], np.zeros(least_words, int),
+                                      least_words)[0][0] for item in items])
+        order = np.argsort(openings, kind="stable")
+        openings = openings[order]
         for batch in batches:
             leaks = []
             for row, data, offsets in slices(batch.column("text")):
                 found, _, _, rows = words(data, offsets, NOT_LETTER)
                 if not len(found):
                     continue
-                run, text_of = _passages(rows)
+                best: dict[tuple[int, int], tuple] = {
+                    (row + text, item.key): (1.0, 1.0, True) for text, item in
+                    _whole_items(items, openings, order, least_words, found, rows)}
+                run, text_of = _passages(rows, STEP)
                 sums, compared = _project(space, found, run, len(text_of))
                 pairs, telling = sums.copy(), compared.copy()
-                same = text_of[1:] == text_of[:-1]
-                pairs[:-1][same] += sums[1:][same]
-                telling[:-1][same] += compared[1:][same]
-                busy = np.flatnonzero(telling > 1)  # one shared word proves nothing
                 begins = np.searchsorted(run, np.arange(len(text_of) + 1))
                 ends = np.searchsorted(rows, np.arange(len(offsets)))
-                best: dict[tuple[int, int], tuple] = {}
-                for start in range(0, len(busy), 4096):
-                    near = _unit(pairs[busy[start:start + 4096]]) @ vectors.T
-                    for at, part in zip(*np.nonzero(near >= limits.cosine)):
-                        item, passage = items[owner[part]], busy[start + at]
-                        text = text_of[passage]
-                        low = max(begins[passage] - item.size // 2, ends[text])
-                        high = min(begins[passage] + 2 * STRIDE + item.size, ends[text + 1])
-                        region = found[low:high].tolist()
-                        share = common_subsequence(item, region) / item.size
-                        if share < limits.with_answer:
-                            continue
-                        answer = _has_answer(item.answer, region)
-                        if share >= limits.ordered_words or answer:
+                for step in range(1, MOST_STEPS):
+                    same = text_of[step:] == text_of[:-step]
+                    pairs[:-step][same] += sums[step:][same]
+                    telling[:-step][same] += compared[step:][same]
+                    new = np.append(same, np.zeros(len(text_of) - len(same), bool)) | (step == 1)
+                    busy = np.flatnonzero(new & (telling > 1))  # one shared word proves nothing
+                    for start in range(0, len(busy), 4096):
+                        near = _unit(pairs[busy[start:start + 4096]]) @ vectors.T
+                        for at, part in zip(*np.nonzero(near >= limits.cosine)):
+                            item, passage = items[owner[part]], busy[start + at]
+                            text = text_of[passage]
                             name = (row + int(text), item.key)
-                            best[name] = max(best.get(name, (0.0,)),
-                                             (share, float(near[at, part]), answer))
+                            if best.get(name, (0.0,))[0] == 1.0:
+                                continue
+                            low = max(begins[passage] - item.size // 2, ends[text])
+                            high = min(begins[passage] + 2 * STRIDE + item.size, ends[text + 1])
+                            region = found[low:high].tolist()
+                            share = common_subsequence(item, region) / item.size
+                            if share < limits.with_answer:
+                                continue
+                            answer = _has_answer(item.answer, region)
+                            if share >= limits.ordered_words or answer:
+                                best[name] = max(best.get(name, (0.0,)),
+                                                 (share, float(near[at, part]), answer))
                 leaks += [(*name, *value) for name, value in best.items()]
             columns = list(zip(*leaks)) or [()] * 5
             yield pa.record_batch(
@@ -245,7 +280,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                 parts.append(own[begin:begin + 2 * STRIDE])
                 owner.append(len(items))
             items.append(Item(int(name), places, len(own),
-                              tuple(own[-limits.answer_words:].tolist())))
+                              tuple(own[-limits.answer_words:].tolist()), own))
         if not items:
             continue
         terms = np.unique(np.concatenate(parts))
@@ -263,7 +298,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)[0]
                                    for own in parts]))
         shared = spark.sparkContext.broadcast((space, items, vectors, owner))
-        leaks = leaks.unionAll(rows.mapInArrow(_search(shared, limits), schema))
+        leaks = leaks.unionAll(rows.mapInArrow(_search(shared, limits, least_words), schema))
     return leaks.withColumnRenamed("id", key)
 
 

@@ -176,3 +176,15 @@ def test_leaked_and_reworded_items_are_found(spark):
     found = decontamination.find_leaks(rows, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(60, 2), (61, 3), (62, 5)}
     assert decontamination.find_leaks(rows, benchmark.limit(0)).isEmpty()
+
+
+def test_short_items_are_found_at_every_place(spark):
+    rng = random.Random(9)
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in ("an", "er", "il", "os") for c in "mnrst"]
+    items = [_text(rng, names, 9) for _ in range(150)]
+    texts = [f"{_text(rng, names, 40 + n % 16)} {item} {_text(rng, names, 60)}"
+             for n, item in enumerate(items)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(rows, benchmark).collect()
+    assert {(n, n) for n in range(150)} <= {(r.doc_id, r.item_id) for r in found}
