@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.storage import run_folder
@@ -38,3 +38,19 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     share = int(rows / total * (1 << 30))
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < share)
+
+
+def numbered(df: DataFrame, order: list[str], job: str) -> DataFrame:
+    """Store the rows sorted by these columns and add `position`, each row's place from 0.
+
+    Rows are range-partitioned, so no task holds more than its share however many rows agree in the
+    first columns; only the partitions' sizes are summed up in one place.
+    """
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("position", F.monotonically_increasing_id()), job)
+    part = F.shiftright("position", 33)  # the id holds the partition above 33 bits of its row
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.shiftleft("part", 33)).alias("shift"))
+    return (placed.join(shifts, part == F.col("part"))
+            .withColumn("position", F.col("position") + F.col("shift")).drop("part", "shift"))

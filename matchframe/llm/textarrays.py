@@ -79,11 +79,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
 
 
 def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, first_bytes: int = 0,
-          ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+          fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of a slice: (hash, start byte, end byte, row) per word, in text order.
 
-    ASCII letters are lower-cased first. Words never span two texts. With `first_bytes`, words are
-    hashed by so many of their first bytes only.
+    ASCII letters are lower-cased first, unless `fold` is off. Words never span two texts. With
+    `first_bytes`, words are hashed by so many of their first bytes only.
     """
     if len(data) == 0:
         none = np.zeros(0, dtype=np.int64)
@@ -101,7 +101,7 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, first_b
     ends = np.flatnonzero(inside & (~after | first[1:])) + 1
     up, down = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[FOLD_ASCII[data]] * up[:len(data)], out=sums[1:])
+    np.cumsum(_BYTE_CODES[FOLD_ASCII[data] if fold else data] * up[:len(data)], out=sums[1:])
     hashed = np.minimum(ends, starts + first_bytes) if first_bytes else ends
     hashes = mix((sums[hashed] - sums[starts]) * down[starts])
     rows = np.searchsorted(offsets, starts, side="right") - 1
