@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.quantiles import exact_quantiles, quantile_column
@@ -176,3 +176,57 @@ def scatter_points(df: DataFrame, x: str, y: str, hue: str | None = None) -> Dat
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def _halvings(levels: int, low: Column, high: Column, upper_half) -> Column:
+    """Halve a range so many times: (low, high, cell), `upper_half(level, middle)` picks the half."""
+    def halve(part: Column, level: Column) -> Column:
+        middle = (part.low + part.high) / 2
+        up = upper_half(level, middle)
+        return F.struct(F.when(up, middle).otherwise(part.low).alias("low"),
+                        F.when(up, part.high).otherwise(middle).alias("high"),
+                        (2 * part.cell + up.cast("int")).alias("cell"))
+
+    steps = F.when(levels > 0, F.sequence(F.lit(1), levels)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, F.struct(low.alias("low"), high.alias("high"), F.lit(0).alias("cell")), halve)
+
+
+def density_cells(df: DataFrame, x: str, y: str, share: float = 0.01, levels: int = 8) -> DataFrame:
+    """Joint distribution of two measures as a limited number of cells, finer where rows are dense.
+
+    The whole range is one cell of level 0. Down to level `levels`, a cell with more than `share` of
+    all rows is split into four at the middle of both its ranges; a value in the middle belongs to the
+    upper half. Returns the unsplit cells that hold rows, with their place among the 2^level parts of
+    each range, bounds and rows. Rows without one of the values are left out.
+
+    Rows are counted once, by the finest cells; the coarser ones are sums of those few counts.
+    """
+    points = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    extent = points.agg(F.struct(F.min("x").alias("x_low"), F.max("x").alias("x_high"), F.min("y").alias("y_low"),
+                                 F.max("y").alias("y_high"), F.count("*").alias("rows"))).scalar()
+    edges = {name: F.col(f"range.{name}") for name in ("x_low", "x_high", "y_low", "y_high")}
+
+    def finest(axis: str) -> Column:
+        return _halvings(F.lit(levels), edges[f"{axis}_low"], edges[f"{axis}_high"],
+                         lambda _, middle: F.col(axis) >= middle).cell
+
+    counts = points.withColumn("range", extent).groupBy(
+        finest("x").alias("x"), finest("y").alias("y"), "range").agg(F.count("*").alias("count"))
+    cells = counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))).groupBy(
+        "range", "level", *[F.call_function("shiftright", F.col(axis), levels - F.col("level"))
+                            .alias(f"{axis}_cell") for axis in "xy"]).agg(F.sum("count").alias("count"))
+    siblings = Window.partitionBy("level", F.shiftright("x_cell", 1), F.shiftright("y_cell", 1))
+    dense = share * F.col("range.rows")
+    unsplit = cells.withColumn("above", F.sum("count").over(siblings)).where(
+        ((F.col("level") == 0) | (F.col("above") > dense))
+        & ((F.col("level") == levels) | (F.col("count") <= dense)))
+
+    def bounds(axis: str) -> Column:
+        return _halvings(F.col("level"), edges[f"{axis}_low"], edges[f"{axis}_high"], lambda level, _: (
+            F.call_function("shiftright", F.col(f"{axis}_cell"), F.col("level") - level) % 2) == 1)
+
+    return unsplit.select("level", "x_cell", "y_cell", bounds("x").alias("x"), bounds("y").alias("y"),
+                          "count").select("level", "x_cell", "y_cell", F.col("x.low").alias("x_low"),
+                                          F.col("x.high").alias("x_high"), F.col("y.low").alias("y_low"),
+                                          F.col("y.high").alias("y_high"), "count")

@@ -41,6 +41,32 @@ def pivot_mean(df: DataFrame, index: str, col: str, value: str,
                                      for name, v in cells.items()])
 
 
+def pivot(df: DataFrame, index: str, column: str, measure: Column, limit: int = 20,
+          rest: str = "other", missing: str = "missing") -> DataFrame:
+    """`measure` per ``index`` value, with one output column per value found in ``column``.
+
+    `measure` is any aggregate, such as a count for a cross-tabulation. The `limit` most frequent values
+    (ties: smaller first) get columns of their own, named as they read; all others share the column
+    `rest`, and rows without a value go to `missing`. The two appear only where needed, and take more
+    underscores if a value reads the same. Rows without an index value form a row of their own. Empty
+    cells are NULL, also for counts.
+    """
+    value = F.col(column).cast("string")
+    counted = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    found = [row.value for row in
+             counted.orderBy(F.col("n").desc(), "value").limit(limit + 1).select("value").collect()]
+    own, more = found[:limit], len(found) > limit
+    taken = {index.lower(), *(name.lower() for name in own)}
+    while rest.lower() in taken:
+        rest += "_"
+    while missing.lower() in {*taken, rest.lower()}:
+        missing += "_"
+    gaps = not df.where(value.isNull()).isEmpty()
+    label = F.when(value.isNull(), missing).when(value.isin(own), value).otherwise(rest)
+    columns = own + [rest] * more + [missing] * gaps
+    return df.withColumn("__column", label).groupBy(index).pivot("__column", columns).agg(measure)
+
+
 def group_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Mean of ``value`` per non-null ``key``."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias(out))

@@ -160,6 +160,30 @@ def reconciliation(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
                          "ball_wickets", agrees.alias("agrees"))
 
 
+def patterns_before_wickets(raw_balls: DataFrame, longest: int = 4) -> DataFrame:
+    """How often a wicket follows each sequence of up to `longest` balls of the same innings.
+
+    `lift` compares a pattern's wicket rate with that of all balls.
+    """
+    symbol = (F.when(F.col("wicket_id").isNotNull(), "W").when(is_wide(), "wd").when(is_noball(), "nb")
+              .otherwise(F.col("runs").cast("string")))
+    balls = unique_balls(raw_balls).select("match_id", "innings_id", "comment_id", symbol.alias("symbol"))
+    innings = Window.partitionBy("match_id", "innings_id").orderBy("comment_id")
+    before = F.collect_list("symbol").over(innings.rowsBetween(-longest, -1))
+    lengths = F.filter(F.sequence(F.lit(0), F.lit(longest)), lambda n: n <= F.size("before"))
+    counts = (balls.withColumn("before", before)
+              .select((F.col("symbol") == "W").alias("out"), "before", F.explode(lengths).alias("length"))
+              .groupBy(F.array_join(F.slice("before", F.size("before") - F.col("length") + 1, F.col("length")),
+                                    "-").alias("pattern"), "length")
+              .agg(F.count("*").alias("balls"), F.count_if("out").alias("wickets"))
+              .withColumn("wicket_rate", F.col("wickets") / F.col("balls")))
+    # The empty pattern comes before every ball, so its rate is that of the whole feed.
+    usual = F.max(F.when(F.col("length") == 0, F.col("wicket_rate"))).over(Window.partitionBy())
+    return (counts.withColumn("usual", usual).where(F.col("length") > 0)
+            .select("pattern", "length", "balls", "wickets", "wicket_rate",
+                    F.when(F.col("usual") > 0, F.col("wicket_rate") / F.col("usual")).alias("lift")))
+
+
 DEATH_OVERS = (16, 20)
 MIN_DEATH_BALLS = 30
 
@@ -224,3 +248,7 @@ def scorecard_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def death_overs_specialists(spark: SparkSession, base_dir: str) -> DataFrame:
     return death_overs_bowling(tables.balls(spark, base_dir), tables.matches(spark, base_dir))
+
+
+def wicket_ball_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns_before_wickets(tables.balls(spark, base_dir))

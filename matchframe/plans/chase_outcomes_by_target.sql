@@ -2,7 +2,7 @@
 SELECT band_start, count(*) AS chases, count(*) FILTER (WHERE success) AS successful,
        count(*) FILTER (WHERE success) / count(*) AS success_rate
 FROM (SELECT CAST(20 * floor((TRY_CAST(trunc(TRY_CAST(trim(string_split(first_inning_score, '/')[1]) AS DECIMAL(38,10))) AS INTEGER) + 1) / 20) AS INTEGER) AS band_start,
-             coalesce(winner = CASE WHEN decision = 'BOWL FIRST' THEN toss_won ELSE CASE WHEN toss_won = home_team THEN away_team WHEN toss_won = away_team THEN home_team END END, false)
+             coalesce((winner = toss_won) = (decision = 'BOWL FIRST'), false)
                  AS success
       FROM match_summary
       WHERE first_inning_score IS NOT NULL AND second_inning_score IS NOT NULL

@@ -38,34 +38,72 @@ def runs_against_expectation(raw_balls: DataFrame, matches: DataFrame) -> DataFr
         F.col("expected_runs") != 0, F.col("bat_runs") / F.col("expected_runs")))
 
 
-def chase_chances(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Share of chases won from each state at the end of an over: over, wickets lost and a band
-    of runs still needed. Chases that are already over have no state."""
+def _chase_overs(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every over of every decided chase: who bowled it, the state at its end, and who won.
+
+    Overs after which a chase is over have no state; its columns are NULL there.
+    """
     overs = unique_balls(raw_balls).groupBy("match_id", "innings_id", "over").agg(
         F.sum("runs").alias("runs"), F.count("wicket_id").alias("wickets"),
-        F.min("batting_team").alias("batting_team"))
+        F.min("batting_team").alias("batting_team"),
+        F.min_by("bowler1_id", "comment_id").alias("bowler_id"))
     match = Window.partitionBy("match_id")
     so_far = (Window.partitionBy("match_id", "innings_id").orderBy("over")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     first_innings = F.sum(F.when(F.col("innings_id") == 1, F.col("runs"))).over(match)
     states = overs.select(
-        "match_id", "innings_id", "over", "batting_team",
+        "match_id", "innings_id", "over", "batting_team", "bowler_id",
         (first_innings + 1 - F.sum("runs").over(so_far)).alias("needed"),
         F.sum("wickets").over(so_far).alias("wickets_lost"))
-    live = states.where((F.col("innings_id") == 2) & (F.col("needed") > 0)
-                        & (F.col("wickets_lost") < ALL_OUT) & (F.col("over") < LAST_OVER))
+    live = (F.col("needed") > 0) & (F.col("wickets_lost") < ALL_OUT) & (F.col("over") < LAST_OVER)
+    band = F.floor(F.col("needed") / NEEDED_BAND) * NEEDED_BAND
     decided = matches.where(F.col("winner").isNotNull()).select(F.col("id").alias("match_id"),
                                                                 "winner")
-    band = (F.floor(F.col("needed") / NEEDED_BAND) * NEEDED_BAND).alias("needed_band")
-    return (live.join(decided, "match_id").groupBy("over", "wickets_lost", band)
-            .agg(F.count("*").alias("chases"),
-                 F.count_if(F.col("winner") == F.col("batting_team")).alias("won"))
+    return (states.where((F.col("innings_id") == 2) & F.col("needed").isNotNull())
+            .join(decided, "match_id")
+            .select("match_id", "over", "bowler_id", F.when(live, F.col("wickets_lost")).alias("wickets_lost"),
+                    F.when(live, band).alias("needed_band"),
+                    F.coalesce(F.col("winner") == F.col("batting_team"), F.lit(False)).alias("won")))
+
+
+def _state_chances(overs: DataFrame) -> DataFrame:
+    return (overs.where(F.col("needed_band").isNotNull()).groupBy("over", "wickets_lost", "needed_band")
+            .agg(F.count("*").alias("chases"), F.count_if("won").alias("won"))
             .withColumn("win_share", F.col("won") / F.col("chases")))
 
 
+def chase_chances(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Share of chases won from each state at the end of an over: over, wickets lost and a band
+    of runs still needed. Chases that are already over have no state."""
+    return _state_chances(_chase_overs(raw_balls, matches))
+
+
+def chase_impact(raw_balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """How far each bowler's overs lowered the batting side's chance of winning the chase.
+
+    The chance after an over is the share of chases won from its state, or the result once the chase is
+    over; before the first over it is the share of all chases won.
+    """
+    overs = _chase_overs(raw_balls, matches)
+    after = overs.join(_state_chances(overs).drop("chases", "won"), ["over", "wickets_lost", "needed_band"],
+                       "left").withColumn("after", F.coalesce("win_share", F.col("won").cast("double")))
+    usual = overs.groupBy("match_id").agg(F.max("won").alias("won")).agg(
+        F.avg(F.col("won").cast("double"))).scalar()
+    chase = Window.partitionBy("match_id").orderBy("over")
+    credited = after.withColumn("usual", usual).withColumn(
+        "saved", F.coalesce(F.lag("after").over(chase), "usual") - F.col("after"))
+    return (credited.groupBy("bowler_id")
+            .agg(F.count("*").alias("overs"), F.sum("saved").alias("chance_saved"))
+            .withColumn("saved_per_over", F.col("chance_saved") / F.col("overs")))
+
+
 def batter_runs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs_against_expectation(tables.balls(spark, base_dir), tables.matches(spark, base_dir))
 
 
 def chase_win_chances(spark: SparkSession, base_dir: str) -> DataFrame:
     return chase_chances(tables.balls(spark, base_dir), tables.matches(spark, base_dir))
+
+
+def bowler_chase_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chase_impact(tables.balls(spark, base_dir), tables.matches(spark, base_dir))

@@ -121,6 +121,19 @@ def pair_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.pair_grid(featured(spark, base_dir), MEASURES, bins=30)
 
 
+def scatter_density_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match duration in seconds against run rate, for a scatter chart of any number of matches."""
+    rows = featured(spark, base_dir).withColumn("seconds", F.col("match_duration") * 60)
+    return distributions.density_cells(rows, "seconds", "run_rate")
+
+
+def pivot_discovered_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches won by each team at each of the twenty grounds used most, and at all others."""
+    matches = tables.matches(spark, base_dir).withColumn("venue_name", F.trim("venue_name"))
+    return summaries.pivot(matches.where(F.col("winner").isNotNull()), "winner", "venue_name",
+                           F.count(F.lit(1)))
+
+
 def exploration_report(raw: DataFrame) -> DataFrame:
     """The whole exploratory run as one long table ``(section, column_name, item, value)``.
 

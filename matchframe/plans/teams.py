@@ -7,6 +7,7 @@ without a shuffle. Orderings inside a team's history use prefix sums over yearly
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +86,8 @@ def standings(rows: DataFrame) -> DataFrame:
     return _placed(_league_totals(rows.where(F.col("stage") == "league"), *season), *season)
 
 
-def table_progression(rows: DataFrame) -> DataFrame:
-    """The league table after every match day of a league season.
+def daily_tables(rows: DataFrame) -> DataFrame:
+    """The whole league table after every match day of a league season.
 
     A team's totals up to one of its match days hold until its next one, so they are repeated for
     the season's match days in between. A season has some dozens of match days.
@@ -106,18 +107,27 @@ def table_progression(rows: DataFrame) -> DataFrame:
                         *[F.sum(c).over(so_far).alias(c) for c in sums])
     days = F.filter("days", lambda d: (d >= F.col("since"))
                     & (F.col("until").isNull() | (d < F.col("until"))))
-    return _placed(held.withColumn("match_date", F.explode(days)), *day).select(
-        *day, "team", "played", "won", "points", "position")
+    return _placed(held.withColumn("match_date", F.explode(days)), *day)
+
+
+def table_progression(rows: DataFrame) -> DataFrame:
+    """Points and position of every team after every match day of a league season."""
+    return daily_tables(rows).select("league", "season", "match_date", "team", "played", "won", "points",
+                                     "position")
+
+
+def season_run_rates(rows: DataFrame) -> DataFrame:
+    """Runs, balls and run rate of each team and season (all stages)."""
+    both = F.col("runs_for").isNotNull() & F.col("balls_for").isNotNull()
+    return (rows.where(both).groupBy("team", "season")
+            .agg(F.sum("runs_for").alias("runs"), F.sum("balls_for").alias("balls"))
+            .where(F.col("balls") != 0)
+            .withColumn("rate", _rate(F.col("runs"), F.col("balls"))))
 
 
 def run_rate_consistency(rows: DataFrame) -> DataFrame:
     """Mean, minimum and sample deviation of each team's season run rates (all stages)."""
-    both = F.col("runs_for").isNotNull() & F.col("balls_for").isNotNull()
-    seasons = (rows.where(both).groupBy("team", "season")
-               .agg(F.sum("runs_for").alias("runs"), F.sum("balls_for").alias("balls"))
-               .where(F.col("balls") != 0)
-               .withColumn("rate", _rate(F.col("runs"), F.col("balls"))))
-    return seasons.groupBy("team").agg(F.avg("rate").alias("mean_run_rate"),
+    return season_run_rates(rows).groupBy("team").agg(F.avg("rate").alias("mean_run_rate"),
                                        F.min("rate").alias("min_run_rate"),
                                        F.stddev_samp("rate").alias("std_run_rate"),
                                        F.count(F.lit(1)).alias("seasons"))
@@ -269,21 +279,12 @@ def win_percentage(table: DataFrame) -> DataFrame:
                           F.when(decided > 0, F.lit(100.0) * F.col("won") / decided))
 
 
-def _other_team(team: Column) -> Column:
-    return F.when(team == F.col("home_team"), F.col("away_team")).when(
-        team == F.col("away_team"), F.col("home_team"))
-
-
-def batting_first_team() -> Column:
-    """The side that batted first: the toss winner if it chose to bat, else the other side."""
-    toss = F.col("toss_won")
-    return F.when(F.col("decision") == BAT_FIRST, toss).otherwise(_other_team(toss))
+def _side_won(decision: str) -> Column:
+    """Whether the side won that batted first (BAT FIRST) or second (BOWL FIRST).
 
-
-def chasing_team() -> Column:
-    """The side that batted second."""
-    toss = F.col("toss_won")
-    return F.when(F.col("decision") == BOWL_FIRST, toss).otherwise(_other_team(toss))
+    It is the toss winner if it chose so, else the other team, whose code may be missing.
+    """
+    return (F.col("winner") == F.col("toss_won")) == (F.col("decision") == decision)
 
 
 def venue_profile(matches: DataFrame) -> DataFrame:
@@ -291,7 +292,7 @@ def venue_profile(matches: DataFrame) -> DataFrame:
     rows = matches.where(F.col("venue_name").isNotNull()).withColumn(
         "venue", F.trim("venue_name"))
     decided = F.col("winner").isNotNull() & F.col("decision").isNotNull()
-    bat_first_won = F.coalesce(F.col("winner") == batting_first_team(), F.lit(False))
+    bat_first_won = F.coalesce(_side_won(BAT_FIRST), F.lit(False))
     return rows.groupBy("venue").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg(first_innings_runs("first_inning_score")).alias("mean_first_innings_runs"),
@@ -305,7 +306,7 @@ def chase_outcomes(matches: DataFrame, band: int = 20) -> DataFrame:
                          & F.col("winner").isNotNull() & F.col("decision").isNotNull())
     target = first_innings_runs("first_inning_score") + 1
     rows = rows.withColumn("band_start", (F.floor(target / band) * band).cast("int"))
-    success = F.coalesce(F.col("winner") == chasing_team(), F.lit(False))
+    success = F.coalesce(_side_won(BOWL_FIRST), F.lit(False))
     agg = rows.where(F.col("band_start").isNotNull()).groupBy("band_start").agg(
         F.count(F.lit(1)).alias("chases"), F.count_if(success).alias("successful"))
     return agg.withColumn("success_rate", F.col("successful") / F.col("chases"))
@@ -335,6 +336,83 @@ def captain_records(matches: DataFrame) -> DataFrame:
     return agg.withColumn("win_rate", win_rate(F.col("wins"), F.col("decided")))
 
 
+def toss_choice(matches: DataFrame, reach: int = 1) -> DataFrame:
+    """Whether batting first helps the toss winner, told from similar matches only.
+
+    A match's edge is how many more of its last matches the toss winner had won than the other side.
+    Each match whose toss winner batted is compared with those of the same league and ground whose toss
+    winner bowled and whose edge differs by at most `reach`; it weighs the same however many those are.
+
+    Matches are counted per ground and edge before they meet, so no pair of matches is ever formed.
+    """
+    form = recent_form(team_rows(matches)).select("match_id", "team", "previous_wins")
+    home, away = F.col("home_team"), F.col("away_team")
+    decided = matches.where(home.isNotNull() & away.isNotNull() & F.col("winner").isNotNull()
+                            & F.col("decision").isNotNull() & F.col("toss_won").isin(home, away))
+    sides = decided.select(
+        F.col("id").alias("match_id"), "league", F.trim("venue_name").alias("ground"), "decision",
+        (F.col("winner") == F.col("toss_won")).alias("won"), "toss_won",
+        F.explode(F.array(home, away)).alias("team"))
+    toss = F.when(F.col("team") == F.col("toss_won"), 1).otherwise(-1)
+    counts = (sides.join(form, ["match_id", "team"])
+              .groupBy("match_id", "league", "ground", "decision", "won")
+              .agg(F.sum(toss * F.col("previous_wins")).alias("edge"))
+              .groupBy("league", "ground", "decision", "edge")
+              .agg(F.count("*").alias("n"), F.count_if("won").alias("wins")))
+    batted = counts.where(F.col("decision") == BAT_FIRST).drop("decision")
+    near = (counts.where(F.col("decision") == BOWL_FIRST)
+            .withColumn("edge", F.explode(F.sequence(F.col("edge") - reach, F.col("edge") + reach)))
+            .groupBy("league", "ground", "edge")
+            .agg((F.sum("wins") / F.sum("n")).alias("partner_rate")))
+    totals = batted.join(near, ["league", "ground", "edge"]).groupBy("league").agg(
+        F.sum("n").alias("matches"), (F.sum("wins") / F.sum("n")).alias("bat_first_win_rate"),
+        (F.sum(F.col("n") * F.col("partner_rate")) / F.sum("n")).alias("bowl_first_win_rate"))
+    return totals.withColumn("effect", F.col("bat_first_win_rate") - F.col("bowl_first_win_rate"))
+
+
+def cheapest_split(values: list[float], price: float) -> list[int]:
+    """First places of the stretches whose spread around their means, plus `price` each, is least.
+
+    Of equally cheap splits the one with fewer stretches wins, then the one with the earliest breaks.
+    """
+    sums, squares = [0.0], [0.0]
+    for value in values:
+        sums.append(sums[-1] + value)
+        squares.append(squares[-1] + value * value)
+    best: list[tuple[float, int, list[int]]] = [(0.0, 0, [])]
+    for end in range(1, len(values) + 1):
+        options = []
+        for start in range(end):
+            cost, count, starts = best[start]
+            total = sums[end] - sums[start]
+            spread = squares[end] - squares[start] - total * total / (end - start)
+            # Rounded, so that equal splits summed in another order stay equal.
+            options.append((round(cost + max(spread, 0.0) + price, 9), count + 1, [*starts, start]))
+        best.append(min(options))
+    return best[-1][2]
+
+
+def scoring_eras(rows: DataFrame, price: float = 0.2) -> DataFrame:
+    """Each team's history as eras of steady run rates, cut where that pays the `price` of an era.
+
+    A task holds one team's season rates, one number per year.
+    """
+    rates = season_run_rates(rows).select("team", "season", "rate")
+
+    def split(seasons: pd.DataFrame) -> pd.DataFrame:
+        seasons = seasons.sort_values("season", ignore_index=True)
+        era = pd.Series(0, seasons.index)
+        era[cheapest_split(seasons["rate"].tolist(), price)] = 1
+        eras = seasons.assign(era=era.cumsum()).groupby(["team", "era"], as_index=False).agg(
+            first_season=("season", "min"), last_season=("season", "max"), seasons=("season", "size"),
+            mean_run_rate=("rate", "mean"))
+        return eras.assign(change=eras["mean_run_rate"].diff())
+
+    return rates.groupBy("team").applyInPandas(
+        split, "team string, era int, first_season int, last_season int, seasons long, "
+               "mean_run_rate double, change double").replace(float("nan"), None, ["change"])
+
+
 # Jobs over a data set folder.
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,3 +493,11 @@ def captain_records_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def league_table_progression(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_progression(team_rows(tables.matches(spark, base_dir)))
+
+
+def toss_choice_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return toss_choice(tables.matches(spark, base_dir))
+
+
+def team_scoring_eras(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring_eras(_rows(spark, base_dir))
