@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.bloom import encode, may_contain
+from matchframe.llm.bloom import BloomFilter, encode, passes
 from matchframe.llm.components import connected_components
 from matchframe.llm.tables import corpus_table, stored
 from matchframe.llm.textarrays import WHITE_SPACE, mix, shingles, slices, words
@@ -31,14 +31,14 @@ from matchframe.llm.textarrays import WHITE_SPACE, mix, shingles, slices, words
 BIT_WORDS = 16
 
 
-def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingle hashes, sorted."""
-    for _, data, offsets in slices(texts):
+def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and distinct shingle hashes, sorted, for a bounded amount of text at a time."""
+    for row, data, offsets in slices(batch.column("text")):
         hashes, _, _, rows = words(data, offsets, WHITE_SPACE)
         hashes, rows = shingles(hashes, rows, size)
         ends = np.searchsorted(rows, np.arange(len(offsets)))
-        for begin, end in zip(ends[:-1], ends[1:]):
-            yield np.unique(hashes[begin:end])
+        yield (batch.column("id").slice(row, len(offsets) - 1),
+               [np.unique(hashes[begin:end]) for begin, end in zip(ends[:-1], ends[1:])])
 
 
 def _differences(size: int, percent: int) -> int:
@@ -69,36 +69,36 @@ def _listed_pieces(hashes: np.ndarray, percent: int) -> list[np.ndarray]:
 
 def _signatures(size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, first, second, keys, counts, bits = [], [], [], [], [0], []
-            for hashes in _shingle_sets(batch.column("text"), size):
-                listed = _listed_pieces(hashes, percent)
-                sizes.append(len(hashes))
-                first.append(np.bitwise_xor.reduce(hashes))
-                second.append(hashes.sum(dtype=np.uint64))
-                keys += listed
-                counts.append(counts[-1] + sum(map(len, listed)))
-                parity = np.bincount((hashes & np.uint64(64 * BIT_WORDS - 1)).astype(np.int64),
-                                     minlength=64 * BIT_WORDS) & 1
-                bits.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            columns = {"id": batch.column("id"), "size": pa.array(sizes, pa.int32()),
-                       "first": pa.array(np.array(first, np.uint64).view(np.int64)),
-                       "second": pa.array(np.array(second, np.uint64).view(np.int64)),
+        for ids, sets in (part for batch in batches for part in _shingle_sets(batch, size)):
+            listed = [_listed_pieces(hashes, percent) for hashes in sets]
+            counts = np.cumsum([0] + [sum(map(len, keys)) for keys in listed])
+            flat = np.concatenate([np.zeros(0, np.uint64), *(part for keys in listed for part in keys)])
+            bits = [np.packbits((np.bincount((hashes & np.uint64(64 * BIT_WORDS - 1)).astype(np.int64),
+                                             minlength=64 * BIT_WORDS) & 1).astype(np.uint8))
+                    for hashes in sets]
+            first = np.array([np.bitwise_xor.reduce(hashes) for hashes in sets], np.uint64)
+            second = np.array([hashes.sum(dtype=np.uint64) for hashes in sets], np.uint64)
+            columns = {"id": ids, "size": pa.array([len(hashes) for hashes in sets], pa.int32()),
+                       "first": pa.array(first.view(np.int64)),
+                       "second": pa.array(second.view(np.int64)),
                        "keys": pa.ListArray.from_arrays(pa.array(counts, pa.int32()),
                                                         pa.array(flat.view(np.int64))),
-                       "bits": pa.array(bits, pa.list_(pa.int64()))}
+                       "bits": pa.ListArray.from_arrays(
+                           pa.array(np.arange(len(sets) + 1) * BIT_WORDS, pa.int32()),
+                           pa.array(np.concatenate(bits).view(np.int64)))}
             yield pa.record_batch(list(columns.values()), list(columns))
 
     return sign
 
 
-def _with_sets(size: int):
+def _with_sets(size: int, wanted: BloomFilter):
+    """Sets of the texts whose key the filter may contain."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [hashes.view(np.int64) for hashes in _shingle_sets(batch.column("text"), size)]
-            yield pa.record_batch([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))],
-                                  ["id", "shingles"])
+        listed = (batch.filter(pa.array(passes(wanted, batch.column("key").to_numpy().view(np.uint64))))
+                  for batch in batches)
+        for ids, sets in (part for batch in listed for part in _shingle_sets(batch, size)):
+            yield pa.record_batch([ids, pa.array([hashes.view(np.int64) for hashes in sets],
+                                                 pa.list_(pa.int64()))], ["id", "shingles"])
 
     return expand
 
@@ -174,10 +174,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .where("last != center.id").drop("last"), "near_duplicates")
     shared = stored(pieces.join(centers, "piece"), "near_duplicates")
     members = shared.select(F.xxhash64("id").alias("key")).distinct()
-    listed = may_contain(encode(members, members.count(), 0.02, max_bytes=filter_bytes))
+    wanted = encode(members, members.count(), 0.02, max_bytes=filter_bytes)
     sets = stored(
-        rows.where(F.col("id").isNotNull() & listed(F.xxhash64("id")))
-        .mapInArrow(_with_sets(shingle_words), "id long, shingles array<long>"), "near_duplicates")
+        rows.where("id is not null").withColumn("key", F.xxhash64("id"))
+        .mapInArrow(_with_sets(shingle_words, wanted), "id long, shingles array<long>"),
+        "near_duplicates")
 
     stars = (shared.where((F.col("id") != F.col("center.id"))
                           & _close(F.col("size"), F.col("center.size"), percent))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +16,26 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Run jobs whose rows travel to Python in smaller batches, as texts are much longer than numbers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(rows if int(usual) <= 0 else min(rows, int(usual))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result below the shared checkpoint folder and read it back.
 
     The written copy ends the lineage, so a lost executor costs a re-read, not a re-run.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    with short_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

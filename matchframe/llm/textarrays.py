@@ -104,7 +104,7 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, first_b
     np.cumsum(_BYTE_CODES[FOLD_ASCII[data] if fold else data] * up[:len(data)], out=sums[1:])
     hashed = np.minimum(ends, starts + first_bytes) if first_bytes else ends
     hashes = mix((sums[hashed] - sums[starts]) * down[starts])
-    rows = np.searchsorted(offsets, starts, side="right") - 1
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
     return hashes, starts, ends, rows
 
 
