@@ -3,9 +3,9 @@
 Passages and items are TF-IDF vectors over the benchmark's words. A randomised singular value
 decomposition, its sums formed on the executors, gives the directions that matter; in their space
 passages of several lengths in every document are compared with all items by cosine. Near ones are
-then read word by word: an item counts as leaked if most of its words appear in order, or a good part
-of them together with its answer, the last words of the item. Unchanged items are also found exactly,
-by the shingle of their first words.
+then read word by word, if they share enough words with the item at all: it counts as leaked if most of
+its words appear in order, or a good part of them together with its answer, the last words of the item.
+Unchanged items are also found exactly, by the shingle of their first words.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.tables import bounded_sample, corpus_table
-from matchframe.llm.textarrays import NOT_LETTER, shingles, slices, words
+from matchframe.llm.tables import corpus_table, short_batches
+from matchframe.llm.textarrays import NOT_LETTER, SLICE_BYTES, shingles, slices, words
 
 #: Items are cut into parts of two neighbouring runs of so many words.
 STRIDE = 16
@@ -30,7 +30,8 @@ STEP, MOST_STEPS = 8, 4
 BLOCK_ITEMS = 10_000
 #: Compared are the words found in at most this share of the documents, and each passage's rarest.
 RARE, LEAST_TERMS = 0.03, 6
-_CHUNK = 1024
+#: Terms whose sums travel together.
+_CHUNK = 256
 
 
 class Limits(NamedTuple):
@@ -55,8 +56,13 @@ class Item(NamedTuple):
 
 
 def _known(terms: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.searchsorted(terms, found).clip(0, len(terms) - 1)
-    return np.flatnonzero(terms[at] == found), at
+    """Where sorted terms were found, and which ones."""
+    listed = np.zeros(1 << 16, dtype=bool)  # by the last bits, which rules out most words at once
+    listed[terms & np.uint64(0xFFFF)] = True
+    maybe = np.flatnonzero(listed[found & np.uint64(0xFFFF)])
+    at = np.searchsorted(terms, found[maybe]).clip(0, len(terms) - 1)
+    same = terms[at] == found[maybe]
+    return maybe[same], at[same]
 
 
 def _passages(rows: np.ndarray, size: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +80,7 @@ def _document_counts(terms: np.ndarray):
             for _, data, offsets in slices(batch.column("text")):
                 found, _, _, rows = words(data, offsets, NOT_LETTER)
                 known, at = _known(terms, found)
-                cells = np.unique(rows[known] * len(terms) + at[known])
+                cells = np.unique(rows[known] * len(terms) + at)
                 total += np.bincount(cells % len(terms), minlength=len(terms))
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["term", "n"])
@@ -87,13 +93,13 @@ def _spread(terms: np.ndarray, idf: np.ndarray, basis: np.ndarray):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
         for batch in batches:
-            for _, data, offsets in slices(batch.column("text")):
+            for _, data, offsets in slices(batch.column("text"), SLICE_BYTES // 4):
                 found, _, _, rows = words(data, offsets, NOT_LETTER)
                 run, _ = _passages(rows)
                 known, at = _known(terms, found)
                 if not len(known):
                     continue
-                run, at = run[known], at[known]
+                run = run[known]
                 weights = idf[at]
                 _, first, run = np.unique(run, return_index=True, return_inverse=True)
                 norm = np.sqrt(np.add.reduceat(weights * weights, first)).clip(1e-9)
@@ -103,9 +109,10 @@ def _spread(terms: np.ndarray, idf: np.ndarray, basis: np.ndarray):
                 term, start = np.unique(at[order], return_index=True)
                 total[term] += np.add.reduceat((seen[run] * weights[:, None])[order], start)
         for chunk in range(0, len(terms), _CHUNK):
-            yield pa.record_batch([pa.array([chunk], pa.int64()),
-                                   pa.array([total[chunk:chunk + _CHUNK].tobytes()], pa.binary())],
-                                  ["chunk", "sums"])
+            part = total[chunk:chunk + _CHUNK]
+            if part.any():
+                yield pa.record_batch([pa.array([chunk], pa.int64()),
+                                       pa.array([part.tobytes()], pa.binary())], ["chunk", "sums"])
 
     return add
 
@@ -118,22 +125,31 @@ def _sum_chunks(table: pa.Table) -> pa.Table:
 
 def fit_space(passages: DataFrame, terms: np.ndarray, idf: np.ndarray,
               dimensions: int = 96, extra: int = 16) -> Space:
-    """The leading directions of the passages' TF-IDF matrix by randomised decomposition."""
+    """The leading directions of the passages' TF-IDF matrix by randomised decomposition.
+
+    The tasks' sums are added up in two levels, so that no task gathers those of all others.
+    """
     width = min(dimensions + extra, len(terms))
+    sums = "chunk long, sums binary"
 
     def spread(basis: np.ndarray) -> np.ndarray:
-        parts = (passages.select("text").mapInArrow(_spread(terms, idf, basis),
-                                                    "chunk long, sums binary")
-                 .groupBy("chunk").applyInArrow(_sum_chunks, "chunk long, sums binary")
-                 .toPandas().sort_values("chunk"))
-        return np.frombuffer(b"".join(parts["sums"]), float).reshape(len(terms), width)
-
-    start = np.random.default_rng(7).standard_normal((len(terms), width))
-    basis, _ = np.linalg.qr(spread(start))
-    image = spread(basis)
-    strength, turn = np.linalg.eigh(basis.T @ image)
-    kept = np.argsort(-strength)[:dimensions]
-    return Space(terms, (basis @ turn[:, kept] * idf[:, None]).astype(np.float32))
+        parts = (passages.select("text").mapInArrow(_spread(terms, idf, basis), sums)
+                 .withColumn("some", F.spark_partition_id() % 512)
+                 .groupBy("chunk", "some").applyInArrow(_sum_chunks, sums)
+                 .groupBy("chunk").applyInArrow(_sum_chunks, sums).toPandas())
+        total = np.zeros((len(terms), width))
+        for chunk, part in zip(parts["chunk"], parts["sums"]):
+            total[chunk:chunk + _CHUNK] = np.frombuffer(part, float).reshape(-1, width)
+        return total
+
+    # One pass is enough: the sums with random directions give the matrix of common occurrences up to
+    # its weak directions (Nystrom's method), kept stable by a tiny multiple of the identity.
+    start, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((len(terms), width)))
+    image = spread(start)
+    image += start * (1e-9 * np.linalg.norm(image) + 1e-12)
+    core = np.linalg.cholesky((start.T @ image + image.T @ start) / 2)
+    basis, _, _ = np.linalg.svd(np.linalg.solve(core, image.T).T, full_matrices=False)
+    return Space(terms, (basis[:, :dimensions] * idf[:, None]).astype(np.float32))
 
 
 def common_subsequence(item: Item, text: list[int]) -> int:
@@ -164,37 +180,98 @@ def _project(space: Space, found: np.ndarray, run: np.ndarray, runs: int,
     sums = np.zeros((runs, space.directions.shape[1]), np.float32)
     if len(known):
         own, first = np.unique(run[known], return_index=True)
-        sums[own] = np.add.reduceat(space.directions[at[known]], first)
+        sums[own] = np.add.reduceat(space.directions[at], first)
     return sums, np.bincount(run[known], minlength=runs)
 
 
-def _whole_items(items: list[Item], openings: np.ndarray, order: np.ndarray, size: int,
-                 found: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, Item]]:
-    """Text and item wherever all words of an item stand unchanged.
-
-    `openings` are the sorted shingles of the items' first `size` words, `order` their items.
-    """
-    hashes, texts = shingles(found, rows, size)
-    hits, _ = _known(openings, hashes)
-    own, first = np.unique(texts, return_index=True)
-    text = np.searchsorted(own, texts[hits])
-    places = np.searchsorted(rows, own)[text] + hits - first[text]
-    for hit, place in zip(hits, places):
-        low, high = (np.searchsorted(openings, hashes[hit], side) for side in ("left", "right"))
-        for item in (items[number] for number in order[low:high]):
-            end = place + item.size
-            if (end <= len(rows) and rows[end - 1] == rows[place]
-                    and np.array_equal(found[place:end], item.words)):
-                yield int(rows[place]), item
-
-
-def _search(shared, limits: Limits, least_words: int):
+class Items:
+    """The items of one block, their words in one array."""
+
+    def __init__(self, items: list[Item], opening_words: int):
+        self.items = items
+        self.sizes = np.array([item.size for item in items])
+        self.names, self.words = np.unique(np.concatenate([item.words for item in items]),
+                                           return_inverse=True)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.openings = []  # size, sorted shingles of so many first words, their items
+        lengths = np.minimum(self.sizes, opening_words)
+        for size in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == size)
+            first = np.array([shingles(items[n].words[:size], np.zeros(size, int), size)[0][0]
+                              for n in own])
+            order = np.argsort(first, kind="stable")
+            self.openings.append((size, first[order], own[order]))
+
+    def whole(self, found: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, Item]]:
+        """Text and item wherever all words of an item stand unchanged."""
+        own, first = np.unique(rows, return_index=True)
+        for size, openings, order in self.openings:
+            hashes, texts = shingles(found, rows, size)
+            hits, _ = _known(openings, hashes)
+            begins = np.searchsorted(texts, own)
+            text = np.searchsorted(own, texts[hits])
+            for hit, place in zip(hits, first[text] + hits - begins[text]):
+                low, high = (np.searchsorted(openings, hashes[hit], side)
+                             for side in ("left", "right"))
+                for item in (self.items[number] for number in order[low:high]):
+                    end = place + item.size
+                    if (end <= len(rows) and rows[end - 1] == rows[place]
+                            and np.array_equal(found[place:end], item.words)):
+                        yield int(rows[place]), item
+
+    def shared_words(self, found: np.ndarray, numbers: np.ndarray, low: np.ndarray,
+                     high: np.ndarray) -> np.ndarray:
+        """How many words of each numbered item stand anywhere from `low` to `high`.
+
+        No common subsequence is longer, so most regions need not be read in order.
+        """
+        total = len(found)
+        known, at = _known(self.names, found)
+        spots = np.append(np.sort(at * total + known), np.iinfo(np.int64).max)
+        shared = np.zeros(len(numbers), np.int64)
+        for start in range(0, len(numbers), 8192):
+            some = slice(start, start + 8192)
+            sizes = self.sizes[numbers[some]]
+            begins = np.cumsum(sizes) - sizes
+            place = np.arange(sizes.sum()) + np.repeat(self.starts[numbers[some]] - begins, sizes)
+            base = self.words[place] * total
+            following = spots[np.searchsorted(spots, base + np.repeat(low[some], sizes))]
+            present = following < base + np.repeat(high[some], sizes)
+            shared[some] = np.add.reduceat(present.astype(np.int64), begins)
+        return shared
+
+
+def _near_parts(space: Space, vectors: np.ndarray, cosine: float, found: np.ndarray, run: np.ndarray,
+                text_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Passages and item parts whose cosine reaches the limit, with the cosine."""
+    sums, compared = _project(space, found, run, len(text_of))
+    for begin in range(0, len(text_of), 1024):
+        # A passage's product with a part is the sum of those of its runs.
+        runs, telling, texts = (column[begin:begin + 1023 + MOST_STEPS]
+                                for column in (sums, compared, text_of))
+        products = np.zeros((len(runs), len(vectors)), np.float32)
+        filled = np.flatnonzero(telling)
+        products[filled] = runs[filled] @ vectors.T
+        size = min(len(texts), 1024)
+        total, vector, terms = (column[:size].copy() for column in (products, runs, telling))
+        for step in range(1, MOST_STEPS):
+            more = max(min(size, len(texts) - step), 0)
+            same = np.zeros(size, bool)
+            same[:more] = texts[step:step + more] == texts[:more]
+            for column, single in ((total, products), (vector, runs), (terms, telling)):
+                column[:more] += single[step:step + more]
+                if step == 1:  # the last run of a text stands alone
+                    column[~same] = single[:size][~same]
+            busy = (same | (step == 1)) & (terms > 1)  # one shared word proves nothing
+            length = np.where(busy, np.sqrt(np.einsum("ij,ij->i", vector, vector)), np.inf)
+            at, part = np.divmod(np.flatnonzero(total >= cosine * length.clip(1e-9)[:, None]),
+                                 len(vectors))
+            yield begin + at, part, total[at, part] / length[at].clip(1e-9)
+
+
+def _search(shared, limits: Limits):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, items, vectors, owner = shared.value
-        openings = np.array([shingles(item.words[:least_words], np.zeros(least_words, int),
-                                      least_words)[0][0] for item in items])
-        order = np.argsort(openings, kind="stable")
-        openings = openings[order]
         for batch in batches:
             leaks = []
             for row, data, offsets in slices(batch.column("text")):
@@ -202,37 +279,37 @@ def _search(shared, limits: Limits, least_words: int):
                 if not len(found):
                     continue
                 best: dict[tuple[int, int], tuple] = {
-                    (row + text, item.key): (1.0, 1.0, True) for text, item in
-                    _whole_items(items, openings, order, least_words, found, rows)}
-                run, text_of = _passages(rows, STEP)
-                sums, compared = _project(space, found, run, len(text_of))
-                pairs, telling = sums.copy(), compared.copy()
-                begins = np.searchsorted(run, np.arange(len(text_of) + 1))
-                ends = np.searchsorted(rows, np.arange(len(offsets)))
-                for step in range(1, MOST_STEPS):
-                    same = text_of[step:] == text_of[:-step]
-                    pairs[:-step][same] += sums[step:][same]
-                    telling[:-step][same] += compared[step:][same]
-                    new = np.append(same, np.zeros(len(text_of) - len(same), bool)) | (step == 1)
-                    busy = np.flatnonzero(new & (telling > 1))  # one shared word proves nothing
-                    for start in range(0, len(busy), 4096):
-                        near = _unit(pairs[busy[start:start + 4096]]) @ vectors.T
-                        for at, part in zip(*np.nonzero(near >= limits.cosine)):
-                            item, passage = items[owner[part]], busy[start + at]
-                            text = text_of[passage]
-                            name = (row + int(text), item.key)
-                            if best.get(name, (0.0,))[0] == 1.0:
-                                continue
-                            low = max(begins[passage] - item.size // 2, ends[text])
-                            high = min(begins[passage] + 2 * STRIDE + item.size, ends[text + 1])
-                            region = found[low:high].tolist()
-                            share = common_subsequence(item, region) / item.size
-                            if share < limits.with_answer:
-                                continue
-                            answer = _has_answer(item.answer, region)
-                            if share >= limits.ordered_words or answer:
-                                best[name] = max(best.get(name, (0.0,)),
-                                                 (share, float(near[at, part]), answer))
+                    (row + text, item.key): (1.0, 1.0, True) for text, item in items.whole(found, rows)}
+                if space:
+                    run, text_of = _passages(rows, STEP)
+                    passage, part, cosine = map(np.concatenate, zip(*_near_parts(
+                        space, vectors, limits.cosine, found, run, text_of),
+                        (np.zeros(0, int), np.zeros(0, int), np.zeros(0))))
+                    # An item with several near parts is read once, for the nearest.
+                    number = owner[part]
+                    order = np.lexsort((-cosine, passage, number))
+                    passage, number, cosine = passage[order], number[order], cosine[order]
+                    first = np.ones(len(order), bool)
+                    first[1:] = (np.diff(passage) != 0) | (np.diff(number) != 0)
+                    passage, number, cosine = passage[first], number[first], cosine[first]
+                    begins = np.searchsorted(run, passage)
+                    ends = np.searchsorted(rows, np.arange(len(offsets)))
+                    text, size = text_of[passage], items.sizes[number]
+                    low = np.maximum(begins - size // 2, ends[text])
+                    high = np.minimum(begins + 2 * STRIDE + size, ends[text + 1])
+                    enough = (items.shared_words(found, number, low, high)
+                              >= limits.with_answer * size)
+                    for at in np.flatnonzero(enough):
+                        item = items.items[number[at]]
+                        region = found[low[at]:high[at]].tolist()
+                        share = common_subsequence(item, region) / item.size
+                        if share < limits.with_answer:
+                            continue
+                        answer = _has_answer(item.answer, region)
+                        if share >= limits.ordered_words or answer:
+                            name = (row + int(text[at]), item.key)
+                            best[name] = max(best.get(name, (0.0,)),
+                                             (share, float(cosine[at]), answer))
                 leaks += [(*name, *value) for name, value in best.items()]
             columns = list(zip(*leaks)) or [()] * 5
             yield pa.record_batch(
@@ -246,20 +323,19 @@ def _search(shared, limits: Limits, least_words: int):
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                text: str = "text", limits: Limits = Limits(), least_words: int = 8,
-               sample_documents: int = 5000) -> DataFrame:
+               fewest_words: int = 3) -> DataFrame:
     """Documents that contain items: key, item_id, cosine, ordered_words, has_answer.
 
     One row per document and leaked item; clean documents get none. `benchmark` has item_id and
-    text; items under `least_words` words, null ones included, can't be told from chance and are
-    left out. Term weights are counted over all documents; the directions are fitted on all items
-    and about `sample_documents` documents. Null and empty texts contain nothing; repeated rows
-    are reported alike; other columns are ignored. Large benchmarks are compared in blocks.
+    text. Items under `least_words` words count only where they stand unchanged; those under
+    `fewest_words`, null ones included, can't be told from chance and are left out. Term weights and
+    directions are fitted on all items and documents. Null and empty texts contain nothing; repeated
+    rows are reported alike; other columns are ignored. Large benchmarks are compared in blocks.
     """
     spark = documents.sparkSession
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     total = rows.count()
-    sample = bounded_sample(rows, "id", sample_documents).select("text")
     schema = (f"id {kind}, item_id long, cosine double, ordered_words double, has_answer boolean")
     leaks = spark.createDataFrame([], schema)
     asked = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
@@ -271,37 +347,46 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         for number, name in enumerate(local["item_id"]):
             own = np.concatenate([words(data, offsets, NOT_LETTER)[0] for _, data, offsets in
                                   slices(pa.array([local["text"][number]]))] or [np.zeros(0)])
-            if len(own) < least_words:
+            if len(own) < fewest_words:
                 continue
             places: dict[int, int] = {}
             for at, word in enumerate(own.tolist()):
                 places[word] = places.get(word, 0) | 1 << at
-            for begin in range(0, max(len(own) - STRIDE, 1), STRIDE):
-                parts.append(own[begin:begin + 2 * STRIDE])
-                owner.append(len(items))
+            if len(own) >= least_words:
+                for begin in range(0, max(len(own) - STRIDE, 1), STRIDE):
+                    parts.append(own[begin:begin + 2 * STRIDE])
+                    owner.append(len(items))
             items.append(Item(int(name), places, len(own),
                               tuple(own[-limits.answer_words:].tolist()), own))
         if not items:
             continue
-        terms = np.unique(np.concatenate(parts))
-        seen = (rows.select("text").mapInArrow(_document_counts(terms), "term long, n long")
-                .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
-        often = np.zeros(len(terms))
-        often[seen["term"]] = seen["n"]
-        idf = np.log((2 + total) / (1 + often))
-        telling = idf >= np.log(1 / RARE)
-        for own in parts:
-            at = np.searchsorted(terms, own)
-            telling[at[np.argsort(-idf[at], kind="stable")[:LEAST_TERMS]]] = True
-        terms, idf = terms[telling], idf[telling]
-        space = fit_space(part.select("text").unionAll(sample), terms, idf)
-        vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)[0]
-                                   for own in parts]))
-        shared = spark.sparkContext.broadcast((space, items, vectors, owner))
-        leaks = leaks.unionAll(rows.mapInArrow(_search(shared, limits, least_words), schema))
+        space = vectors = None
+        if parts:
+            with short_batches(spark):
+                space = _common_space(rows.select("text"), part.select("text"), parts, total)
+            vectors = _unit(np.vstack([_project(space, own, np.zeros(len(own), int), 1)[0]
+                                       for own in parts]))
+        shared = spark.sparkContext.broadcast((space, Items(items, least_words), vectors,
+                                               np.array(owner, int)))
+        leaks = leaks.unionAll(rows.mapInArrow(_search(shared, limits), schema))
     return leaks.withColumnRenamed("id", key)
 
 
+def _common_space(texts: DataFrame, items: DataFrame, parts: list[np.ndarray], total: int) -> Space:
+    """Weigh the items' words over all texts and find the directions of all passages."""
+    terms = np.unique(np.concatenate(parts))
+    seen = (texts.mapInArrow(_document_counts(terms), "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+    often = np.zeros(len(terms))
+    often[seen["term"]] = seen["n"]
+    idf = np.log((2 + total) / (1 + often))
+    telling = idf >= np.log(1 / RARE)
+    for own in parts:
+        at = np.searchsorted(terms, own)
+        telling[at[np.argsort(-idf[at], kind="stable")[:LEAST_TERMS]]] = True
+    return fit_space(texts.unionAll(items), terms[telling], idf[telling])
+
+
 def document_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents that contain an item of the benchmark, with the evidence."""
     return find_leaks(corpus_table(spark, base_dir, "documents"),

@@ -188,3 +188,17 @@ def test_short_items_are_found_at_every_place(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_leaks(rows, benchmark).collect()
     assert {(n, n) for n in range(150)} <= {(r.doc_id, r.item_id) for r in found}
+
+
+def test_very_short_items_count_only_unchanged(spark):
+    rng = random.Random(11)
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in ("an", "er", "il", "os") for c in "mnrst"]
+    items = [" ".join(rng.sample(names, size)) for size in (3, 4, 5, 6, 7)] + ["one two", None]
+    changed = [" ".join([*item.split()[:-1], "else"]) for item in items[:5]]
+    texts = [f"{_text(rng, names, 9)} {item} {_text(rng, names, 9)}" for item in (*items[:5], *changed)]
+    rows = spark.createDataFrame([*enumerate([*texts, *items[:5]]), (99, "one two")],
+                                 "doc_id long, text string")
+    for more in ([], [_text(rng, names, 30)]):  # alone, and beside an item that is searched by meaning
+        benchmark = spark.createDataFrame(list(enumerate([*items, *more])), "item_id long, text string")
+        found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, benchmark).collect()}
+        assert found == {(n, n) for n in range(5)} | {(n + 10, n) for n in range(5)}
