@@ -8,32 +8,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.llm import decontamination, language_id, mixing, near_duplicates, quality
+from matchframe.llm.removal import drop_documents
 from matchframe.llm.tables import corpus_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are in no language at all."""
-    rejected = language_id.learn_and_identify(docs).where("lang_pred = 'und'").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_documents(docs, language_id.learn_and_identify(docs).where("lang_pred = 'und'"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifiers reject."""
     model = quality.fit_quality(docs, quality.learnable_quality(spark, base_dir))
-    rejected = quality.score_quality(docs, model).where("score < 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_documents(docs, quality.score_quality(docs, model).where("score < 0.5"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of rows that repeat an id, one stays. Documents without a word are in no group and stay.
+    """
+    groups = stored(near_duplicates.near_duplicates(docs), "corpus_pipeline")
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    return drop_documents(docs, groups.where("component_id != doc_id"), repeated)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, corpus_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return drop_documents(docs, decontamination.find_leaks(
+        docs, corpus_table(spark, base_dir, "benchmark")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
