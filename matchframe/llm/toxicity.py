@@ -180,8 +180,11 @@ def fit_index(documents: DataFrame, examples: DataFrame, neighbours: int = 15,
 
     Terms are kept if toxic examples hold them more often and their chi-square against the label is
     over `least_strength`, which chance alone reaches for about one term in ten million. Equal texts
-    count once, so a much-copied example can't make terms of its harmless words.
+    count once, so a much-copied example can't make terms of its harmless words. Rows that repeat a key
+    are one example.
     """
+    examples = (examples.groupBy("key").agg(F.min(F.struct("text", "label")).alias("one"))
+                .select("key", "one.*"))
     totals = F.count("*"), F.coalesce(F.sum("label"), F.lit(0))
     distinct = examples.groupBy("text").agg(F.max("label").alias("label"))
     size, positive = distinct.agg(*totals).first()

@@ -202,3 +202,13 @@ def test_very_short_items_count_only_unchanged(spark):
         benchmark = spark.createDataFrame(list(enumerate([*items, *more])), "item_id long, text string")
         found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, benchmark).collect()}
         assert found == {(n, n) for n in range(5)} | {(n + 10, n) for n in range(5)}
+
+
+def test_repeated_examples_change_no_score(spark):
+    rng = random.Random(12)
+    made = [(n, _text(rng, ENGLISH) + (" blorf" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(200)]
+    rows = spark.createDataFrame([(n, text) for n, text, _ in made[:40]], "doc_id long, text string")
+    once, twice = (toxicity.score_toxicity(rows, spark.createDataFrame(
+        examples, "key long, text string, label int")).select("doc_id", "score").collect()
+        for examples in (made, made + made))
+    assert dict(map(tuple, once)) == pytest.approx(dict(map(tuple, twice)))
