@@ -1,9 +1,10 @@
 """Language of whole texts and of the spans inside them.
 
-Every word gets a score per language from its letter trigrams. The word's script, told by its first
-byte, narrows the languages that may claim it. A Viterbi pass over the words finds the labelling
-with the best total score, where every change of language costs a penalty, so single odd words don't
-break a span but longer passages in another language do.
+Every word gets a score per language from its letter trigrams. The script of the word's first letter
+narrows the languages that may claim it. A Viterbi pass over the words finds the labelling with the
+best total score, where every change of language costs a penalty, so single odd words don't break a
+span but longer passages in another language do. How usual a text's trigrams are in the learnt
+languages together tells texts in languages that were never learnt.
 """
 
 from __future__ import annotations
@@ -19,17 +20,32 @@ from pyspark.sql import functions as F
 from matchframe.llm.tables import bounded_sample, corpus_table, held_out
 from matchframe.llm.textarrays import FOLD_ASCII, NOT_LETTER, slices, words
 
-#: First UTF-8 bytes of letters, by script or family of scripts.
-SCRIPTS = {"latin": (0x00, 0xCC), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD4),
-           "hebrew": (0xD5, 0xD7), "arabic": (0xD8, 0xDF), "indic": (0xE0, 0xE0),
-           "south east asian": (0xE1, 0xE1), "symbols": (0xE2, 0xE2), "han": (0xE3, 0xE9),
-           "hangul": (0xEA, 0xED), "other": (0xEE, 0xFF)}
-_SCRIPT_OF = np.zeros(256, dtype=np.int64)
-for _number, (_low, _high) in enumerate(SCRIPTS.values()):
-    _SCRIPT_OF[_low:_high + 1] = _number
+#: First code points of the ranges that hold a script or a family of scripts.
+SCRIPT_RANGES = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
+                 (0x0590, "hebrew"), (0x0600, "arabic"), (0x0900, "indic"), (0x0E00, "thai"),
+                 (0x0F00, "tibetan"), (0x1000, "burmese"), (0x10C0, "georgian"), (0x1100, "hangul"),
+                 (0x1200, "ethiopic"), (0x13C0, "other"), (0x1780, "khmer"), (0x1800, "other"),
+                 (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "symbols"), (0x3040, "kana"),
+                 (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7C0, "other")]
+SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
+
+
+def _scripts_by_bytes() -> np.ndarray:
+    """The script of a letter by its first two UTF-8 bytes, which tell its code point to within 64."""
+    first, second = np.divmod(np.arange(1 << 16), 256)
+    points = np.select([first < 0x80, first < 0xE0, first < 0xF0],
+                       [first, (first & 0x1F) << 6 | second & 0x3F, (first & 0x0F) << 12 | (second & 0x3F) << 6],
+                       0xFFFF)
+    starts, names = zip(*SCRIPT_RANGES)
+    return np.searchsorted(SCRIPTS, names)[np.searchsorted(starts, points, side="right") - 1]
+
+
+_SCRIPT_OF = _scripts_by_bytes()
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
+#: Texts below this familiarity are in no learnt language.
+LEAST_FAMILIARITY = 0.2
 _SLICE = 1 << 21
 
 
@@ -37,6 +53,7 @@ class LanguageModel(NamedTuple):
     names: list[str]
     scores: np.ndarray   # trigram bucket x language, log odds against the mean language
     scripts: np.ndarray  # script x language, whether the language uses the script
+    usual: np.ndarray    # of each bucket, 1 on average in learnt texts and 0 or less in random letters
 
 
 class _Letters(NamedTuple):
@@ -57,8 +74,9 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> _Letters:
     mixed = (before * np.uint32(0x9E3779B1) ^ folded * np.uint32(0x85EBCA77)
              ^ after * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)
     sizes = ends - starts
+    script = _SCRIPT_OF[data[starts].astype(np.int64) << 8 | data[np.minimum(starts + 1, len(data) - 1)]]
     return _Letters((mixed[inside] >> np.uint32(16)).astype(np.int64), np.cumsum(sizes) - sizes,
-                    sizes, _SCRIPT_OF[data[starts]], rows)
+                    sizes, script, rows)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +107,12 @@ def fit_languages(examples: DataFrame) -> LanguageModel:
     table = np.zeros((BUCKETS + len(SCRIPTS), len(names)))
     table[counts["bucket"], np.searchsorted(names, counts["lang"])] = counts["n"]
     letters, scripts = table[:BUCKETS], table[BUCKETS:]
-    scores = np.log((letters + 0.5) / (letters.sum(0) + 0.5 * BUCKETS))
+    shares = (letters + 0.5) / (letters.sum(0) + 0.5 * BUCKETS)
+    usual = np.log(shares.sum(1) * BUCKETS / max(len(names), 1)) if names else np.zeros(BUCKETS)
+    usual /= min(usual @ shares, default=1.0)
+    scores = np.log(shares)
     scores -= scores.sum(1, keepdims=True) / max(len(names), 1)
-    return LanguageModel(names, scores.astype(np.float32), scripts > 1e-3 * scripts.sum(0))
+    return LanguageModel(names, scores.astype(np.float32), scripts > 1e-3 * scripts.sum(0), usual)
 
 
 def best_path(scores: np.ndarray, first: np.ndarray, sizes: np.ndarray,
@@ -136,7 +157,7 @@ def _label(model: LanguageModel, penalty: float):
         found, rows = _letters(data, offsets), len(offsets) - 1
         if not len(found.rows) or not width:
             none = np.zeros(0, dtype=np.int64)
-            return np.full(rows, width), np.zeros(rows), none, none, none, none
+            return np.full(rows, width), np.zeros(rows), none, none, none, none, np.zeros(rows)
         scores = np.add.reduceat(model.scores[found.buckets], found.first)
         allowed = model.scripts[found.scripts]
         scores = np.where(allowed | ~allowed.any(1, keepdims=True), scores, -50.0)
@@ -149,19 +170,21 @@ def _label(model: LanguageModel, penalty: float):
         count = np.maximum(letters.sum(1), 1)
         spread = total / np.sqrt(count)[:, None]
         chance = np.exp(spread - spread.max(1, keepdims=True))
+        usual = np.bincount(found.rows, np.add.reduceat(model.usual[found.buckets], found.first), rows)
         best = letters.argmax(1)
         at = np.arange(rows)
         score = letters[at, best] / count * chance[at, best] / chance.sum(1)
         begins = np.flatnonzero(np.append(True, (np.diff(labels) != 0) | (np.diff(found.rows) != 0)))
         size = np.diff(np.append(begins, len(labels)))
         return (np.where(letters.sum(1) > 0, best, width), score, found.rows[begins],
-                labels[begins], begins - first[np.searchsorted(texts, found.rows[begins])], size)
+                labels[begins], begins - first[np.searchsorted(texts, found.rows[begins])], size,
+                usual / count)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             parts = [(row, *spans_of(data, offsets))
                      for row, data, offsets in slices(batch.column("text"), _SLICE)]
-            best, score = (np.concatenate([part[n] for part in parts]) for n in (1, 2))
+            best, score, usual = (np.concatenate([part[n] for part in parts]) for n in (1, 2, 7))
             rows = np.concatenate([row + of for row, _, _, of, *_ in parts])
             language, start, size = (np.concatenate([part[n] for part in parts]) for n in (4, 5, 6))
             spans = pa.ListArray.from_arrays(
@@ -170,25 +193,27 @@ def _label(model: LanguageModel, penalty: float):
                                             pa.array(start), pa.array(size)],
                                            ["lang", "first_word", "words"]))
             yield pa.record_batch([batch.column("id"), pa.array(names[best], pa.string()),
-                                   pa.array(score), spans],
-                                  ["id", "lang_pred", "score", "spans"])
+                                   pa.array(score), pa.array(usual), spans],
+                                  ["id", "lang_pred", "score", "familiarity", "spans"])
 
     return label
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "doc_id",
                        text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The main language of every text and its spans: key, lang_pred, score, spans.
+    """The main language of every text and its spans: key, lang_pred, score, familiarity, spans.
 
     `lang_pred` is the language of most letters, `und` for texts that are null or have no letter;
-    `score` joins that language's share of the letters with the certainty of the whole text. Spans
+    `score` joins that language's share of the letters with the certainty of the whole text.
+    `familiarity` is about 1 for texts like the learnt ones, and near 0 or below for texts in other
+    languages or scripts, whatever their `lang_pred`; 0 without letters. Spans
     give a language, the number of their first word and of their words. Every row gets one row,
     repeated rows the same; other columns are ignored. A model without languages finds `und`.
     """
     kind = documents.schema[key].dataType.simpleString()
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     rows = documents.select(F.col(key).alias("id"), F.when(letters, F.col(text)).alias("text"))
-    schema = (f"id {kind}, lang_pred string, score double, "
+    schema = (f"id {kind}, lang_pred string, score double, familiarity double, "
               "spans array<struct<lang: string, first_word: bigint, words: bigint>>")
     return rows.mapInArrow(_label(model, penalty), schema).withColumnRenamed("id", key)
 
@@ -204,4 +229,4 @@ def learn_and_identify(documents: DataFrame, max_examples: int = 20_000) -> Data
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict every document's language, having learnt from the documents not held out."""
     return learn_and_identify(corpus_table(spark, base_dir, "documents")).select(
-        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "spans")
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "familiarity", "spans")

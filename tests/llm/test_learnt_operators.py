@@ -212,3 +212,12 @@ def test_repeated_examples_change_no_score(spark):
         examples, "key long, text string, label int")).select("doc_id", "score").collect()
         for examples in (made, made + made))
     assert dict(map(tuple, once)) == pytest.approx(dict(map(tuple, twice)))
+
+
+def test_scripts_are_told_by_code_points():
+    words = {"a": "latin", "é": "latin", "ế": "latin", "ß": "latin", "α": "greek", "ἀ": "greek", "я": "cyrillic",
+             "ש": "hebrew", "ع": "arabic", "ह": "indic", "ไ": "thai", "ខ": "khmer", "ა": "georgian", "の": "kana",
+             "語": "han", "한": "hangul", "𐍈": "other"}
+    text = " ".join(words).encode()
+    found = language_id._letters(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))
+    assert [language_id.SCRIPTS[n] for n in found.scripts] == list(words.values())
