@@ -13,8 +13,13 @@ from matchframe.llm.tables import corpus_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are in no language at all."""
-    return drop_documents(docs, language_id.learn_and_identify(docs).where("lang_pred = 'und'"))
+    """Drop documents without a letter, and those in none of the languages that the corpus names.
+
+    Empty and null texts have no letter. Rows that repeat an id are judged alike and stay or go together.
+    """
+    found = language_id.learn_and_identify(docs)
+    return drop_documents(docs, found.where(
+        (found.lang_pred == "und") | (found.familiarity < language_id.LEAST_FAMILIARITY)))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
