@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import truncated_int
 from matchframe.operators.cleaning import cast_columns, deduplicate, filter_contains
+from matchframe.operators.sketches import add_to_sketches, distinct_so_far
 from matchframe.storage import run_folder
 from matchframe.sources import tables
 from matchframe.sources.schemas import BALL_KEY, DELIVERY_TYPES
@@ -20,6 +21,8 @@ from matchframe.sources.schemas import BALL_KEY, DELIVERY_TYPES
 BATTER_NAME_FRAGMENT = "Vantermoor"
 SEASON = 2023
 
+SKETCHED = ["batsman1_id", "bowler1_id", "match_id"]
+
 FLAG_COLUMNS = ["isBoundary", "isWide", "isNoball", "isRetiredHurt"]
 
 
@@ -101,6 +104,17 @@ def approx_distinct_batters(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .alias("approx_batsman2_names")))
 
 
+def add_season_sketches(raw: DataFrame, path: str) -> None:
+    """Add newly delivered balls to the stored sketches of each season's players and matches."""
+    add_to_sketches(balls_with_season(raw), ["season"], SKETCHED, path)
+
+
+def season_sketch_counts(spark: SparkSession, path: str) -> DataFrame:
+    """About how many batters, bowlers and matches the balls so far hold, per season and in all seasons
+    together (season NULL)."""
+    return distinct_so_far(spark, path, ["season"], SKETCHED).toDF("season", "batters", "bowlers", "matches")
+
+
 def _by_slot(raw: DataFrame, season: int, with_runs: bool) -> DataFrame:
     rows = balls_with_season(raw).where(F.col("season") == season)
     fields = []
@@ -219,6 +233,13 @@ def approx_distinct_batters_per_season(spark: SparkSession, base_dir: str) -> Da
     return approx_distinct_batters(tables.balls(spark, base_dir))
 
 
+def season_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start stored sketches with the whole feed and read the counts off them."""
+    path = run_folder(spark, "season_sketches")
+    add_season_sketches(tables.balls(spark, base_dir), path)
+    return season_sketch_counts(spark, path)
+
+
 def season_batter_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return season_roster(tables.balls(spark, base_dir))
 
