@@ -1,6 +1,7 @@
-"""Team strength ratings: Elo updated match by match, and Bradley-Terry maximum likelihood.
+"""Team strength ratings: Elo updated match by match, Bradley-Terry maximum likelihood, and Glicko
+ratings with an uncertainty, updated season by season.
 
-Teams only meet teams of their own league, so both ratings decompose by league and run as
+Teams only meet teams of their own league, so the first two ratings decompose by league and run as
 one grouped Pandas function per league. For Elo each league task receives that league's
 decided matches (six narrow columns); for Bradley-Terry it receives only the pairwise win
 counts, aggregated by Spark beforehand (at most one row per ordered pair of teams).
@@ -8,6 +9,8 @@ counts, aggregated by Spark beforehand (at most one row per ordered pair of team
 
 from __future__ import annotations
 
+from math import log, pi
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +18,15 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import utc_timestamp
 from matchframe.sources import tables
+from matchframe.storage import run_folder
 
 ELO_START = 1500.0
 ELO_K = 20.0
 ELO_SCALE = 400.0
 
+NEW_DEVIATION = 350.0
+SEASON_DRIFT = 60.0
+
 
 def elo_sequence(games: pd.DataFrame, start: float = ELO_START, k: float = ELO_K,
                  scale: float = ELO_SCALE) -> pd.DataFrame:
@@ -104,6 +111,50 @@ def bradley_terry(matches: DataFrame) -> DataFrame:
         per_league, "team string, log_strength double, decided_matches long")
 
 
+def next_ratings(ratings: DataFrame, matches: DataFrame, drift: float = SEASON_DRIFT) -> DataFrame:
+    """Glicko ratings after a season from those before it: team, rating, deviation, matches.
+
+    All of a season's matches are judged by the ratings before it, so each team's change is a plain sum
+    over its matches. `drift` is how far a team's strength may move between two seasons; it widens the
+    deviation, which matches narrow again. Teams without a rating start at 1500 with a deviation of 350.
+    Matches without a winner or with an unnamed team don't count; `matches` are those of this season.
+    """
+    decided = matches.where("home_team is not null and away_team is not null and winner is not null")
+    sides = [decided.select(F.col(own).alias("team"), F.col(other).alias("opponent"),
+                            (F.col("winner") == F.col(own)).cast("double").alias("won"))
+             for own, other in (("home_team", "away_team"), ("away_team", "home_team"))]
+    played = sides[0].unionAll(sides[1])
+    before = ratings.select("team", "rating", F.least(
+        F.sqrt(F.col("deviation") ** 2 + drift ** 2), F.lit(NEW_DEVIATION)).alias("deviation"))
+    before = before.join(played.select("team").distinct(), "team", "full").select(
+        "team", F.coalesce("rating", F.lit(ELO_START)).alias("rating"),
+        F.coalesce("deviation", F.lit(NEW_DEVIATION)).alias("deviation"))
+    rate = log(10.0) / ELO_SCALE
+    weight = 1.0 / F.sqrt(1.0 + 3.0 * (rate * F.col("opponent_deviation") / pi) ** 2)
+    chance = 1.0 / (1.0 + F.exp(-rate * F.col("weight") * (F.col("rating") - F.col("opponent_rating"))))
+    sums = (played.join(before, "team").join(before.toDF("opponent", "opponent_rating", "opponent_deviation"),
+                                             "opponent")
+            .withColumn("weight", weight).withColumn("chance", chance).groupBy("team")
+            .agg(F.count("*").alias("matches"),
+                 F.sum(F.col("weight") * (F.col("won") - F.col("chance"))).alias("surprise"),
+                 F.sum(F.col("weight") ** 2 * F.col("chance") * (1.0 - F.col("chance"))).alias("known")))
+    variance = 1.0 / (1.0 / F.col("deviation") ** 2 + rate ** 2 * F.coalesce("known", F.lit(0.0)))
+    return before.join(sums, "team", "left").select(
+        "team", (F.col("rating") + rate * variance * F.coalesce("surprise", F.lit(0.0))).alias("rating"),
+        F.sqrt(variance).alias("deviation"), F.coalesce("matches", F.lit(0)).alias("matches"))
+
+
+def rate_season(matches: DataFrame, season: int, path: str, previous: int | None = None) -> None:
+    """Store a season's ratings at `path`, starting from the stored ones of the `previous` season.
+
+    Earlier matches aren't read. A season that is already stored there is refused.
+    """
+    spark = matches.sparkSession
+    ratings = (spark.createDataFrame([], "team string, rating double, deviation double") if previous is None
+               else spark.read.parquet(f"{path}/season={previous}"))
+    next_ratings(ratings, matches.where(F.col("season") == season)).write.parquet(f"{path}/season={season}")
+
+
 # Jobs over a data set folder.
 
 def team_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,3 +163,15 @@ def team_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_strength_bradley_terry(spark: SparkSession, base_dir: str) -> DataFrame:
     return bradley_terry(tables.matches(spark, base_dir))
+
+
+def team_rating_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team's rating and its uncertainty after each season since its first."""
+    matches, path = tables.matches(spark, base_dir), run_folder(spark, "team_ratings")
+    seasons = sorted(row.season for row in matches.select("season").distinct().collect())
+    for previous, season in zip([None, *seasons], seasons):
+        rate_season(matches, season, path, previous)
+    if not seasons:
+        return next_ratings(spark.createDataFrame([], "team string, rating double, deviation double"),
+                            matches).withColumn("season", F.lit(None).cast("int"))
+    return spark.read.parquet(path)
