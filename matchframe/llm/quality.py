@@ -1,10 +1,10 @@
 """Document quality from two classifiers that teach each other.
 
-One classifier sees only the content, as frequencies of byte pairs; the other sees only what
-surrounds it: source, language, length and layout. Both start from the labelled documents. In every
-round each labels the documents of an unlabelled pool that it is surest of, and the other learns
-from them too. At the end a third, two-sided fit on the labelled documents calibrates and combines
-both views, and all documents are scored.
+One classifier sees only the content: frequencies of byte pairs, kinds of characters and repeated
+words. The other sees only what surrounds it: source, language, length and lines. Both start from the
+labelled documents. In every round both judge all other documents, and each passes on to the other a
+bounded draw of distinct texts among those that it is sure of. At the end a third fit on the labelled
+documents calibrates and combines both views, and all documents are scored.
 """
 
 from __future__ import annotations
@@ -17,32 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.tables import bounded_sample, corpus_table, held_out
+from matchframe.llm.tables import bounded_sample, corpus_table, held_out, stored
 from matchframe.llm.textarrays import WHITE_SPACE, slices, words
 
 PAIRS, NAMES = 256, 32
-_KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58),
-          "line": (10,), "stop": (33, 44, 46, 63), "symbol": (*range(35, 44), 45, 47, *range(58, 63),
-                                                              64, *range(91, 97), *range(123, 127))}
+_KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "stop": (33, 44, 46, 63),
+          "symbol": (*range(35, 44), 45, 47, *range(58, 63), 64, *range(91, 97), *range(123, 127))}
+WIDTHS = (PAIRS + len(_KINDS) + 2, 2 + 2 * NAMES)
 
 
 def _content(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs."""
+    """Square roots of the shares of hashed byte pairs and of kinds of characters, then word figures."""
     rows = len(offsets) - 1
-    of = np.repeat(np.arange(rows), np.diff(offsets))
+    size = np.diff(offsets)
+    of = np.repeat(np.arange(rows), size)
     code = data[:-1].astype(np.uint32) * np.uint32(0x9E3779B1) ^ data[1:] * np.uint32(0x85EBCA77)
     bucket = (code * np.uint32(0xC2B2AE3D)) >> np.uint32(24)
     same = of[:-1] == of[1:]
     counts = np.bincount(of[:-1][same] * PAIRS + bucket[same], minlength=rows * PAIRS)
     counts = counts.reshape(rows, PAIRS)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
-
-
-def _surroundings(data: np.ndarray, offsets: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Length and layout figures, then one-hot hashes of source and language."""
-    rows = len(offsets) - 1
-    size = np.diff(offsets)
-    of = np.repeat(np.arange(rows), size)
     shares = [np.bincount(of[np.isin(data, list(kind))], minlength=rows) / np.maximum(size, 1)
               for kind in _KINDS.values()]
     hashes, starts, ends, own = words(data, offsets, WHITE_SPACE)
@@ -50,11 +43,19 @@ def _surroundings(data: np.ndarray, offsets: np.ndarray, names: np.ndarray) -> n
     again = (hashes[1:] == hashes[:-1]) & (own[1:] == own[:-1])
     repeats = np.bincount(own[1:][again], minlength=rows) / count
     long = np.bincount(own, ends - starts, rows) / count
+    return np.column_stack([np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)),
+                            *(np.sqrt(share) for share in shares), repeats, np.log1p(long)])
+
+
+def _surroundings(data: np.ndarray, offsets: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Length and number of lines, then one-hot hashes of source and language."""
+    rows = len(offsets) - 1
+    lines = np.bincount(np.searchsorted(offsets, np.flatnonzero(data == 10), "right") - 1,
+                        minlength=rows)
     hot = np.zeros((rows, 2 * NAMES))
     for side in (0, 1):
         hot[np.arange(rows), side * NAMES + names[:, side] % NAMES] = 1
-    return np.column_stack([*(np.sqrt(share) for share in shares), repeats, np.log1p(long),
-                            np.log1p(size) / 10, hot])
+    return np.column_stack([np.log1p(np.diff(offsets)) / 10, np.log1p(lines), hot])
 
 
 def _features(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,9 +70,10 @@ def _collect_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for row, *views in _features(batch):
             packed = [[v.tobytes() for v in view.astype(np.float32)] for view in views]
-            yield pa.record_batch([batch.column("label").slice(row, len(packed[0])),
+            yield pa.record_batch([batch.column("teacher").slice(row, len(packed[0])),
+                                   batch.column("label").slice(row, len(packed[0])),
                                    *(pa.array(view, pa.binary()) for view in packed)],
-                                  ["label", "content", "surroundings"])
+                                  ["teacher", "label", "content", "surroundings"])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None,
@@ -105,36 +107,6 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-_logit(both, self.combined)))
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], labels: np.ndarray,
-             pool: tuple[np.ndarray, np.ndarray], rounds: int = 4,
-             share: float = 0.05, sure: float = 3.0) -> QualityModel:
-    """Exchange pseudo-labels between the two views of `pool`, then fit their combination.
-
-    In each round a view passes on at most `share` of the pool per class, and only documents with a
-    log odds beyond `sure`.
-    """
-    taught: list[dict[int, float]] = [{}, {}]
-    weights: list[np.ndarray | None] = [None, None]
-    for turn in range(rounds + 1):
-        for view in (0, 1):
-            extra = np.fromiter(taught[view], dtype=np.int64)
-            weights[view] = _fit(np.concatenate([labelled[view], pool[view][extra]]),
-                                 np.concatenate([labels, list(taught[view].values())]),
-                                 weights[view])
-        if turn == rounds or not len(pool[0]):
-            break
-        for view in (0, 1):
-            odds = _logit(pool[view], weights[view])
-            order = np.argsort(odds, kind="stable")
-            most = max(1, int(share * len(order)))
-            for label, best in ((0.0, order[:most]), (1.0, order[::-1][:most])):
-                for at in best[np.abs(odds[best]) > sure]:
-                    if (odds[at] > 0) == (label > 0):
-                        taught[1 - view].setdefault(int(at), label)
-    odds = np.column_stack([_logit(x, w) for x, w in zip(labelled, weights)]).clip(-12, 12)
-    return QualityModel(*weights, _fit(odds, labels))
-
-
 def _inputs(documents: DataFrame, *more) -> DataFrame:
     """The columns the classifiers read; names become hashes, absent ones a hash of their own."""
     def name(column: str):
@@ -144,26 +116,89 @@ def _inputs(documents: DataFrame, *more) -> DataFrame:
     return documents.select(*more, "text", name("source"), name("lang"))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 8000) -> QualityModel:
-    """Co-train on at most about `max_examples` labelled documents and as many others.
+class Lessons(NamedTuple):
+    """Documents to learn from: both views' features, the label, and the view that gave it."""
+    views: tuple[np.ndarray, np.ndarray]
+    labels: np.ndarray
+    teachers: np.ndarray  # -1: labelled by people
+
+
+def _lessons(rows: DataFrame) -> Lessons:
+    """Bring a bounded set of documents with teacher and label to where the classifiers are fitted."""
+    found = _inputs(rows, "teacher", "label").mapInArrow(
+        _collect_features, "teacher int, label int, content binary, surroundings binary").toPandas()
+    return Lessons(tuple(np.frombuffer(b"".join(found[name]), np.float32)
+                         .reshape(len(found), width).astype(float)
+                         for name, width in zip(("content", "surroundings"), WIDTHS)),
+                   found["label"].to_numpy(float), found["teacher"].to_numpy())
+
+
+def _judge(documents: DataFrame, weights: list[np.ndarray]) -> DataFrame:
+    """Both views' log odds for every document: doc_id, words (a hash of the text), and the odds."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, *views in _features(batch):
+                yield pa.record_batch([batch.column("doc_id").slice(row, len(views[0])),
+                                       batch.column("words").slice(row, len(views[0])),
+                                       *(pa.array(_logit(x, w)) for x, w in zip(views, weights))],
+                                      ["doc_id", "words", "content", "surroundings"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return stored(_inputs(documents, "doc_id", F.xxhash64("text").alias("words")).mapInArrow(
+        judge, f"doc_id {kind}, words long, content double, surroundings double"), "quality_odds")
+
+
+def _draw_sure(judged: DataFrame, turn: int, sure: float, most: int) -> DataFrame:
+    """About `most` distinct texts per view and class whose log odds are beyond `sure`.
 
-    `labels` holds doc_id and label (1: good). Held-out labels must not be in it.
+    Each is named by one document: doc_id, words, teacher (the view) and label. A hash draws them, so
+    that every sure text has the same chance, however often it is copied.
     """
-    chosen = bounded_sample(labels.where("label is not null and doc_id is not null"), "doc_id",
-                            max_examples)
-    others = bounded_sample(documents.select("doc_id").where("doc_id is not null"), "doc_id",
-                            max_examples).withColumn("label", F.lit(None).cast("int"))
-    both = (chosen.select("doc_id", F.col("label").cast("int")).unionAll(others)
-            .groupBy("doc_id").agg(F.max("label").alias("label")))
-    read = [name for name in ("doc_id", "text", "source", "lang") if name in documents.columns]
-    rows = _inputs(documents.select(read).join(F.broadcast(both), "doc_id"), "label").mapInArrow(
-        _collect_features, "label int, content binary, surroundings binary").toPandas()
-    views = [np.frombuffer(b"".join(rows[name]), np.float32).reshape(len(rows), -1).astype(float)
-             if len(rows) else np.zeros((0, width))
-             for name, width in (("content", PAIRS), ("surroundings", len(_KINDS) + 3 + 2 * NAMES))]
-    known = rows["label"].notna().to_numpy()
-    return co_train(tuple(view[known] for view in views), rows["label"][known].to_numpy(float),
-                    tuple(view[~known] for view in views))
+    views = F.array(*(F.struct(F.lit(n).alias("teacher"), F.col(name).alias("odds"))
+                      for n, name in enumerate(("content", "surroundings"))))
+    found = (judged.select("doc_id", "words", F.explode(views).alias("view"))
+             .where(F.abs("view.odds") > sure)
+             .select("doc_id", "words", "view.teacher", (F.col("view.odds") > 0).cast("int").alias("label")))
+    sizes = found.groupBy("teacher", "label").agg(
+        F.approx_count_distinct("words", 0.02).alias("size"))
+    place = F.pmod(F.xxhash64(F.lit(turn), "words"), F.lit(1 << 30))
+    return (found.join(F.broadcast(sizes), ["teacher", "label"])  # one row per view and class
+            .where(place < F.lit(float(most << 30)) / F.col("size"))
+            .groupBy("teacher", "label", "words").agg(F.min("doc_id").alias("doc_id")))
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 8000, rounds: int = 4,
+                sure: float = 3.0, most: int = 400) -> QualityModel:
+    """Co-train on at most about `max_examples` labelled documents and on all others.
+
+    `labels` holds doc_id and label (1: good). Held-out labels must not be in it. In each round each
+    view teaches the other about `most` texts per class whose log odds are beyond `sure`. Documents
+    without an id teach nothing; repeated rows count once.
+    """
+    chosen = (bounded_sample(labels.where("label is not null and doc_id is not null"), "doc_id",
+                             max_examples)
+              .groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label")))
+    read = documents.select([name for name in ("doc_id", "text", "source", "lang")
+                             if name in documents.columns])
+    lessons = [_lessons(read.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "text"])
+                        .withColumn("teacher", F.lit(-1)))]
+    others = (read.where("doc_id is not null")
+              .join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti"))
+    weights: list[np.ndarray | None] = [None, None]
+    for turn in range(rounds + 1):
+        for view in (0, 1):
+            heard = [lesson.teachers != view for lesson in lessons]
+            weights[view] = _fit(
+                np.concatenate([lesson.views[view][own] for lesson, own in zip(lessons, heard)]),
+                np.concatenate([lesson.labels[own] for lesson, own in zip(lessons, heard)]),
+                weights[view])
+        if turn < rounds and len(lessons[0].labels):
+            drawn = _draw_sure(_judge(others, weights), turn, sure, most)
+            lessons.append(_lessons(
+                others.join(F.broadcast(drawn), "doc_id").where(F.xxhash64("text") == F.col("words"))
+                .dropDuplicates(["teacher", "label", "words"])))
+    odds = np.column_stack([_logit(x, w) for x, w in zip(lessons[0].views, weights)]).clip(-12, 12)
+    return QualityModel(*weights, _fit(odds, lessons[0].labels))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -125,6 +125,32 @@ def test_quality_views_teach_each_other(spark):
     assert quality.score_quality(rows.limit(0), plain).isEmpty()
 
 
+def test_sure_texts_are_drawn_from_all_documents(spark):
+    """Every text that a view is sure of can be drawn, copies of a text only once."""
+    made = [(n, n, 5.0 if n % 2 else -5.0, 1.0) for n in range(500, 4500)]
+    made += [(n, 7, 9.0, -4.0) for n in range(500)]
+    judged = spark.createDataFrame(made, "doc_id long, words long, content double, surroundings double")
+    every = quality._draw_sure(judged, 0, 3.0, 1 << 20).toPandas()
+    assert every.groupby(["teacher", "label"]).size().to_dict() == {
+        (0, 0): 2000, (0, 1): 2001, (1, 0): 1}
+    assert set(every.doc_id[every.words == 7]) == {0}
+    some = quality._draw_sure(judged, 1, 3.0, 200).toPandas()
+    counts = some.groupby(["teacher", "label"]).size()
+    assert 140 < counts[0, 0] < 260 and 140 < counts[0, 1] < 260 and counts[1, 0] == 1
+    assert not set(some.words) <= set(quality._draw_sure(judged, 2, 3.0, 200).toPandas().words)
+
+
+def test_repeated_rows_teach_quality_once(spark):
+    rng = random.Random(6)
+    made = [(n, _text(rng, ENGLISH) if n % 3 else _text(rng, ["@@##", "!!$$", "%%"]), "s", "en")
+            for n in range(150)]
+    columns = "doc_id long, text string, source string, lang string"
+    labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(60)], "doc_id long, label int")
+    rows, doubled = (spark.createDataFrame(made * times, columns) for times in (1, 2))
+    once, twice = (quality.fit_quality(each, labels, rounds=1) for each in (rows, doubled))
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(once, twice))
+
+
 def test_raked_cells_meet_their_targets(spark):
     cells = spark.createDataFrame([(s, l, 10 + 7 * n) for n, (s, l) in enumerate(
         (s, l) for s in "abc" for l in "xy")], "source string, lang string, tokens long")
