@@ -23,6 +23,9 @@ from matchframe.llm.textarrays import WHITE_SPACE, slices, words
 PAIRS, NAMES = 256, 32
 _KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "stop": (33, 44, 46, 63),
           "symbol": (*range(35, 44), 45, 47, *range(58, 63), 64, *range(91, 97), *range(123, 127))}
+_KIND_OF = np.zeros(256, dtype=np.int64)
+for _number, _bytes in enumerate(_KINDS.values(), 1):
+    _KIND_OF[list(_bytes)] = _number
 WIDTHS = (PAIRS + len(_KINDS) + 2, 2 + 2 * NAMES)
 
 
@@ -36,15 +39,16 @@ def _content(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     same = of[:-1] == of[1:]
     counts = np.bincount(of[:-1][same] * PAIRS + bucket[same], minlength=rows * PAIRS)
     counts = counts.reshape(rows, PAIRS)
-    shares = [np.bincount(of[np.isin(data, list(kind))], minlength=rows) / np.maximum(size, 1)
-              for kind in _KINDS.values()]
+    groups = len(_KINDS) + 1
+    kinds = np.bincount(of * groups + _KIND_OF[data], minlength=rows * groups).reshape(rows, groups)
     hashes, starts, ends, own = words(data, offsets, WHITE_SPACE)
     count = np.maximum(np.bincount(own, minlength=rows), 1)
     again = (hashes[1:] == hashes[:-1]) & (own[1:] == own[:-1])
     repeats = np.bincount(own[1:][again], minlength=rows) / count
     long = np.bincount(own, ends - starts, rows) / count
     return np.column_stack([np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)),
-                            *(np.sqrt(share) for share in shares), repeats, np.log1p(long)])
+                            np.sqrt(kinds[:, 1:] / np.maximum(size, 1)[:, None]), repeats,
+                            np.log1p(long)])
 
 
 def _surroundings(data: np.ndarray, offsets: np.ndarray, names: np.ndarray) -> np.ndarray:
