@@ -1,6 +1,6 @@
 """Approximate nearest neighbours from one navigable small-world graph per shard.
 
-Vectors are dealt to shards of a few thousand by a hash of their id. Each shard's equal vectors
+Vectors are dealt to shards of some thousands by a hash of their id. Each shard's equal vectors
 become one node, nodes get a random highest layer, and every layer links each node to near nodes
 that lie in different directions. Layers are flat arrays of neighbour numbers. A search enters at
 the sparse top layer and follows links downwards with a beam of candidates. The shards' best
@@ -156,7 +156,7 @@ class ShardSearch:
         return sorted(found)[:count]
 
 
-def build_index(vectors: DataFrame, key: str, vector: str, shard_rows: int = 4096) -> DataFrame:
+def build_index(vectors: DataFrame, key: str, vector: str, shard_rows: int = 16384) -> DataFrame:
     """One row per shard with its graph; vectors of different widths never share a shard.
 
     Null, zero and non-finite vectors are left out; repeated rows are all indexed.
@@ -178,12 +178,14 @@ def build_index(vectors: DataFrame, key: str, vector: str, shard_rows: int = 409
 
 
 def search_index(index: DataFrame, queries: DataFrame, key: str, vector: str, count: int = 10,
-                 beam: int = 128, block_rows: int = 1024) -> DataFrame:
+                 beam: int = 128, block_rows: int = 16384) -> DataFrame:
     """The `count` nearest indexed vectors of every query: query_id, rank, vec_id, score.
 
     Nearness is Euclidean distance, ties go to the smaller id, and a query never finds its own id.
-    Queries are packed into blocks, and each block meets each shard once. Unusable query vectors,
-    and those of a width that is not indexed, get no rows; with too few vectors, all are returned.
+    Queries are packed into blocks, and each block meets each shard once, where the shard is: shards
+    are moved once, and no side is broadcast, since every shard needs its own copy of all blocks.
+    Unusable query vectors, and those of a width that is not indexed, get no rows; with too few
+    vectors, all are returned.
     """
     rows = queries.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.size(vector).alias("width"), F.col(key).cast("long").alias("id"),
@@ -217,7 +219,8 @@ def search_index(index: DataFrame, queries: DataFrame, key: str, vector: str, co
               .select("width", "block", F.col("ids").alias("query_ids"),
                       F.col("vectors").alias("query_vectors"),
                       F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    pairs = index.join(packed, ["width", "shard"]).repartition(shards * blocks, "shard", "block")
+    place = (shards, "width", "shard")
+    pairs = index.repartition(*place).join(packed.repartition(*place).hint("merge"), ["width", "shard"])
     found = pairs.mapInArrow(search, _FOUND).distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

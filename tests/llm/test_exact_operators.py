@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from matchframe.llm import near_duplicates, token_counts, url_filter, vector_search, warc_archive
 from matchframe.llm.components import connected_components
+from matchframe.llm.tables import stored
 from matchframe.llm.textarrays import hash_word
 from matchframe.storage import run_folder
 
@@ -104,6 +105,17 @@ def test_vector_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 120 and len(found) == 120
 
 
+def test_vector_search_broadcasts_no_copies_of_the_queries(spark):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 8)))],
+                                  "vec_id long, embedding array<float>")
+    index = stored(vector_search.build_index(table, "vec_id", "embedding", shard_rows=100), "vector_index")
+    found = vector_search.search_index(index, table.where("vec_id % 100 = 0"), "vec_id", "embedding")
+    assert found.count() == 40
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_are_labelled_by_their_smallest_node(spark):
     chain = [(n, n + 1) for n in range(10, 30)] + [(50, 40), (40, 45), (45, 45), (40, 50)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
