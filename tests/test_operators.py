@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.operators import cleaning
 from matchframe.operators.distributions import box_stats, histogram, pair_grid
 from matchframe.operators.profiling import (correlation, describe_categorical, describe_numeric,
                                              describe_temporal, distinct_counts)
@@ -141,3 +142,11 @@ def test_profiles_of_an_empty_table_have_a_row_per_column(spark):
     assert [tuple(r) for r in describe_categorical(empty).collect()] == [("b", 0, 0, None, None)]
     assert [tuple(r) for r in describe_temporal(empty, ["t"]).collect()] \
         == [("t", 0, 0, None, None, None, None)]
+
+
+def test_a_task_de_duplicates_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 10)
+    rows = spark.range(1000).selectExpr("id % 500 AS match_id", "'x' AS name")
+    unique = cleaning.deduplicate(rows, ["match_id"])
+    assert unique.rdd.getNumPartitions() == 100
+    assert unique.count() == 500
