@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.parsing import truncated_int
 from matchframe.operators.cleaning import cast_columns, deduplicate, filter_contains
 from matchframe.operators.sketches import add_to_sketches, distinct_so_far
-from matchframe.storage import run_folder
+from matchframe.storage import run_folder, write_partitioned
 from matchframe.sources import tables
 from matchframe.sources.schemas import BALL_KEY, DELIVERY_TYPES
 
@@ -60,8 +60,7 @@ def ingest_deliveries(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     and the stored counts.
     """
     typed = typed_balls(raw)
-    typed.where(F.col("season").isNotNull()).write.mode("overwrite").partitionBy(
-        "season").parquet(path)
+    write_partitioned(typed.where(F.col("season").isNotNull()), path, "season")
     counts = typed.agg(F.count(F.lit(1)).alias("raw_rows"),
                        F.count_if(F.col("season").isNull()).alias("dropped_rows"))
     counts.write.mode("overwrite").parquet(f"{path}_counts")
@@ -181,7 +180,7 @@ def quarantine_balls(raw: DataFrame, matches: DataFrame, path: str) -> DataFrame
     reason."""
     checked = checked_balls(raw, matches).withColumn(
         "outcome", F.coalesce(F.col("reason"), F.lit("clean")))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    write_partitioned(checked, path, "outcome")
     stored = raw.sparkSession.read.parquet(path)
     quarantine = (stored.where(F.col("outcome") != "clean")
                   .select("match_id", "innings_id", "comment_id", "reason"))
