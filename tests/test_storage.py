@@ -1,8 +1,10 @@
-"""Stored tables."""
+"""Stored tables and the state of streams."""
 
 from __future__ import annotations
 
+from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA
 from matchframe.storage import run_folder, write_partitioned
+from matchframe.streaming import live
 
 
 def test_partitioned_tables_are_written_without_sorting(spark):
@@ -14,3 +16,20 @@ def test_partitioned_tables_are_written_without_sorting(spark):
     stored = spark.read.parquet(path)
     assert sorted(map(tuple, stored.collect())) == [(n, n % 4) for n in range(100)]
     assert len(stored.inputFiles()) == 4
+
+
+def test_streams_keep_no_more_state_partitions_than_cores(spark, data_root):
+    landing, table, checkpoint = (run_folder(spark, name) for name in ("landing", "log", "log_checkpoint"))
+    balls = spark.read.schema(BALL_BY_BALL_SCHEMA).parquet(f"{data_root}/sf0.001/ball_by_ball.parquet").limit(50)
+    balls.unionAll(balls).write.parquet(landing)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        query = live.start_unique_feed(live.read_ball_stream(spark, landing, 100), table, checkpoint, True)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(table).count() == balls.dropDuplicates(live.BALL_KEY).count()
