@@ -42,7 +42,8 @@ def opponent_adjusted_strengths(raw_balls: DataFrame, caution: float = 30.0,
     Balls are first summed up per pair of batter and bowler. One role's best factors follow directly from
     the other's; the roles take turns, and each turn starts from the mixture of earlier turns that
     promises the smallest change. The bowlers' factors are stored after each turn, so a lost executor costs
-    one turn at most. The driver only sees sums over all bowlers.
+    one turn at most. The driver only sees sums over all bowlers: factors are joined by merging, since
+    broadcasting them would send them through the driver in every turn.
     """
     spark = raw_balls.sparkSession
     folder = run_folder(spark, "player_strengths")
@@ -59,7 +60,7 @@ def opponent_adjusted_strengths(raw_balls: DataFrame, caution: float = 30.0,
 
     def best_factors(role: str, other: str, others: DataFrame) -> DataFrame:
         expected = F.sum(mean * F.col("balls") * F.col("factor"))
-        return duels.join(others, other).groupBy(role).agg(
+        return duels.join(others.hint("merge"), other).groupBy(role).agg(
             F.sum("balls").alias("balls"), F.sum("runs").alias("runs"),
             ((F.sum("runs") + caution) / (expected + caution)).alias("factor"))
 
@@ -70,7 +71,7 @@ def opponent_adjusted_strengths(raw_balls: DataFrame, caution: float = 30.0,
         reached = best_factors("bowler", "batter", batters.select("batter", "factor")).select(
             "bowler", F.log("factor").alias("end"))
         kept = [f"{kind}_{n}" for n in range(turn - turns, turn) for kind in ("end", "change")]
-        bowlers = stored(bowlers.join(reached, "bowler").select(
+        bowlers = stored(bowlers.join(reached.hint("merge"), "bowler").select(
             "bowler", *kept, F.col("end").alias(f"end_{turn}"),
             (F.col("end") - F.col("start")).alias(f"change_{turn}")), f"turn={turn}")
         changes = [F.col(f"change_{n}") for n in range(turn - turns, turn + 1)]
@@ -89,7 +90,7 @@ def opponent_adjusted_strengths(raw_balls: DataFrame, caution: float = 30.0,
     batters = best_factors("batter", "bowler", ended)
     bowled = duels.groupBy("bowler").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
     return batters.select(F.lit("batter").alias("role"), F.col("batter").alias("player_id"), "balls", "runs",
-                          "factor").unionAll(bowled.join(ended, "bowler").select(
+                          "factor").unionAll(bowled.join(ended.hint("merge"), "bowler").select(
                               F.lit("bowler"), "bowler", "balls", "runs", "factor"))
 
 

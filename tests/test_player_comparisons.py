@@ -59,6 +59,12 @@ def test_strengths_see_through_weak_opponents(spark):
     assert 1.0 < factor[4] < 1.5  # two lucky balls prove little
 
 
+def test_strengths_are_not_broadcast(spark):
+    balls = spark.createDataFrame([(1, 1, n, n % 3, n % 2, n % 5, None, None) for n in range(60)], BALL)
+    found = strengths.opponent_adjusted_strengths(balls)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strengths_without_balls_or_runs(spark):
     assert strengths.opponent_adjusted_strengths(spark.createDataFrame([], BALL)).count() == 0
     idle = spark.createDataFrame([(1, 1, 1, 5, 6, 0, None, None)], BALL)
