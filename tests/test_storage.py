@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA
+from pyspark.sql import functions as F
+
+from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA, BALL_KEY
 from matchframe.storage import run_folder, write_partitioned
 from matchframe.streaming import live
 
@@ -18,9 +20,11 @@ def test_partitioned_tables_are_written_without_sorting(spark):
     assert len(stored.inputFiles()) == 4
 
 
-def test_streams_keep_no_more_state_partitions_than_cores(spark, data_root):
+def test_streams_keep_no_more_state_partitions_than_cores(spark):
     landing, table, checkpoint = (run_folder(spark, name) for name in ("landing", "log", "log_checkpoint"))
-    balls = spark.read.schema(BALL_BY_BALL_SCHEMA).parquet(f"{data_root}/sf0.001/ball_by_ball.parquet").limit(50)
+    balls = spark.range(50).select(*[
+        (F.col("id") if field.name in BALL_KEY else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in BALL_BY_BALL_SCHEMA])
     balls.unionAll(balls).write.parquet(landing)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "500")
@@ -32,4 +36,4 @@ def test_streams_keep_no_more_state_partitions_than_cores(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     state = query.recentProgress[0]["stateOperators"][0]
     assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
-    assert spark.read.parquet(table).count() == balls.dropDuplicates(live.BALL_KEY).count()
+    assert spark.read.parquet(table).count() == 50
