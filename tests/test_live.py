@@ -22,6 +22,7 @@ def _balls(spark, numbers: list[int]):
 
 @pytest.mark.parametrize("aggregate, expected", [
     (live.batting_cards, (30, 30, 10, 0)),
+    (live.bowler_figures, (24, 4.0, 60, 4, 0, 6, 0)),
 ])
 def test_copies_count_once_with_one_state_row_per_innings(spark, tmp_path, aggregate, expected):
     landing, shown = f"{tmp_path}/landing", {}
