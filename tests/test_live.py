@@ -21,6 +21,7 @@ def _balls(spark, numbers: list[int]):
 
 
 @pytest.mark.parametrize("aggregate, expected", [
+    (live.innings_scores, (60, 4, 24, 4.0)),
     (live.batting_cards, (30, 30, 10, 0)),
     (live.bowler_figures, (24, 4.0, 60, 4, 0, 6, 0)),
 ])
