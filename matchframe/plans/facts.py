@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.cricket import dismissed_id, is_legal
-from matchframe.operators.cleaning import deduplicate
+from matchframe.operators.cleaning import cluster_rows, deduplicate
 from matchframe.plans.cards import batting_card, bowling_figures
 from matchframe.plans.deliveries import unique_balls
 from matchframe.plans.fielding import unique_dismissals
@@ -116,7 +116,7 @@ def check_feeds(matches: DataFrame, raw_balls: DataFrame, scorecards: DataFrame,
 
     parts = []
     for table, (rows, key) in feeds.items():
-        counted = rows.repartition("match_id").groupBy(*key).agg(F.count("*").alias("n")).join(
+        counted = cluster_rows(rows, ["match_id"]).groupBy(*key).agg(F.count("*").alias("n")).join(
             known, "match_id", "left")
         parts += [outcome(counted, table, "repeated_row", F.col("n") - 1, F.col("n")),
                   outcome(counted, table, "unknown_match", F.col("known").isNull())]

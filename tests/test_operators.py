@@ -150,3 +150,10 @@ def test_a_task_de_duplicates_a_bounded_number_of_rows(spark, monkeypatch):
     unique = cleaning.deduplicate(rows, ["match_id"])
     assert unique.rdd.getNumPartitions() == 100
     assert unique.count() == 500
+
+
+def test_feeds_just_over_a_task_are_not_gathered_in_one(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 600)
+    rows = spark.range(1000).withColumnRenamed("id", "match_id")
+    counted = cleaning.cluster_rows(rows, ["match_id"]).groupBy("match_id").count()
+    assert counted.rdd.getNumPartitions() == max(2, spark.sparkContext.defaultParallelism)
