@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import truncated_int
-from matchframe.operators.cleaning import cast_columns, deduplicate, filter_contains
+from matchframe.operators.cleaning import (cast_columns, deduplicate, deduplicate_in_place,
+                                            filter_contains)
 from matchframe.operators.sketches import add_to_sketches, distinct_so_far
 from matchframe.storage import run_folder, write_partitioned
 from matchframe.sources import tables
@@ -253,7 +254,7 @@ def batter_pair_score_states(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ball_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     path = run_folder(spark, "ball_dedup")
-    unique_balls(tables.balls(spark, base_dir)).write.mode("overwrite").parquet(path)
+    deduplicate_in_place(tables.balls(spark, base_dir), BALL_KEY).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

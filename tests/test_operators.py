@@ -157,3 +157,14 @@ def test_feeds_just_over_a_task_are_not_gathered_in_one(spark, monkeypatch):
     rows = spark.range(1000).withColumnRenamed("id", "match_id")
     counted = cleaning.cluster_rows(rows, ["match_id"]).groupBy("match_id").count()
     assert counted.rdd.getNumPartitions() == max(2, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("most_broadcast", [100, 1])
+def test_only_rows_of_repeated_keys_are_shuffled(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(cleaning, "MOST_BROADCAST", most_broadcast)
+    rows = spark.range(0, 1000, 1, 4).selectExpr("nullif(id % 990, 5) AS a", "1 AS b", "'x' AS name")
+    unique = cleaning.deduplicate_in_place(rows, ["a", "b"])
+    assert unique.columns == rows.columns
+    assert sorted(map(str, unique.collect())) == sorted(map(str, rows.distinct().collect()))
+    stay = unique.rdd.getNumPartitions() > 4  # the partitions as read, besides those of the copies
+    assert stay == (most_broadcast == 100)
