@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.parsing import truncated_int
-from matchframe.operators.cleaning import (cast_columns, deduplicate, deduplicate_in_place,
-                                            filter_contains)
+from matchframe.operators.cleaning import (MOST_BROADCAST, cast_columns, deduplicate,
+                                            deduplicate_in_place, filter_contains)
 from matchframe.operators.sketches import add_to_sketches, distinct_so_far
 from matchframe.storage import run_folder, write_partitioned
 from matchframe.sources import tables
@@ -165,7 +165,9 @@ def _rules(known_match: Column) -> list[tuple[str, Column]]:
 def checked_balls(raw: DataFrame, matches: DataFrame) -> DataFrame:
     """Unique balls with ``reason``: the first broken rule, NULL for a passing ball."""
     ids = matches.select(F.col("id").alias("__known_id")).distinct()
-    balls = unique_balls(raw).join(ids, F.col("match_id") == F.col("__known_id"), "left")
+    if ids.count() <= MOST_BROADCAST:
+        ids = F.broadcast(ids)  # else every wide row would be shuffled and sorted by match
+    balls = deduplicate_in_place(raw, BALL_KEY).join(ids, F.col("match_id") == F.col("__known_id"), "left")
     reason = None
     for name, broken in _rules(F.col("__known_id").isNotNull()):
         reason = (F.when(broken, F.lit(name)) if reason is None
