@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.sources.schemas import BALL_BY_BALL_SCHEMA
 from matchframe.streaming import live
@@ -43,3 +44,26 @@ def test_copies_count_once_with_one_state_row_per_innings(spark, tmp_path, aggre
         assert [[s["numRowsUpdated"] for s in operators] for operators in states] == [[2]]
     assert len(shown) == 2
     assert {row[-len(expected):] for row in shown.values()} == {expected}
+
+
+def _numbered(spark, keys: list[tuple]):
+    """Made-up balls that have a key and nothing else."""
+    rows = spark.createDataFrame(keys, "match_id long, innings_id int, comment_id int")
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in BALL_BY_BALL_SCHEMA])
+
+
+def test_unique_feed_keeps_no_state_of_balls_and_repeats_nothing_after_a_stop(spark, tmp_path):
+    landing, table = f"{tmp_path}/landing of balls", f"{tmp_path}/table"
+    parts = [[(m, 1, n) for m in (1, 2, None) for n in range(20)],
+             [(m, 1, n) for m in (2, 3, None) for n in range(10, 30)] * 2,
+             [(1, 1, 5), (None, 1, 5), (9, None, 1), (9, None, 1)]]
+    for part in parts:
+        _numbered(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        query = live.start_unique_feed(live.read_ball_stream(spark, landing), table, f"{tmp_path}/progress", True)
+        query.awaitTermination()
+        assert sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= len(parts)
+    # A new checkpoint delivers everything again, as a micro-batch does that was stopped before its end.
+    live.start_unique_feed(live.read_ball_stream(spark, landing, 9), table, f"{tmp_path}/again", True).awaitTermination()
+    stored = spark.read.schema(BALL_BY_BALL_SCHEMA).parquet(table).select("match_id", "innings_id", "comment_id")
+    assert sorted(map(str, map(tuple, stored.collect()))) == sorted({str(key) for part in parts for key in part})
