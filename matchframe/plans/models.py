@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.plans.cards import innings_progression
@@ -92,11 +92,12 @@ def match_outcome_model(matches: DataFrame, holdout_from: int = HOLDOUT_FROM) ->
 
 def innings_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """The state of every innings at the end of each over with its final runs."""
-    overs = innings_progression(balls)
-    finals = overs.groupBy("match_id", "innings_id").agg(
-        F.max("cumulative_runs").alias("final_runs"))
+    # A window keeps the rows partitioned by match; a join on two keys would shuffle them into few large tasks.
+    innings = Window.partitionBy("match_id", "innings_id")
+    overs = innings_progression(balls).where(F.col("innings_id").isNotNull()).withColumn(
+        "final_runs", F.max("cumulative_runs").over(innings))
     info = matches.select(F.col("id").alias("match_id"), "season")
-    states = overs.join(finals, ["match_id", "innings_id"]).join(info, "match_id")
+    states = overs.join(info, "match_id")
     rate = F.col("cumulative_runs") / F.col("over")
     left = F.lit(MAX_OVERS) - F.col("over")
     return states.select(
