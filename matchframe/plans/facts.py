@@ -44,12 +44,17 @@ def ball_facts(raw_balls: DataFrame, matches: DataFrame, raw_dismissals: DataFra
         before(F.col("runs"), "runs_before"), before(F.col("wicket_id").isNotNull().cast("int"), "wickets_before"),
         before(is_legal().cast("int"), "legal_before"),
         F.when(F.col("innings_id") == 2, first_innings + 1).cast("long").alias("target"))
-    fell = unique_dismissals(raw_dismissals).withColumn("wicket", F.lit(True))
+    # Each match's few dismissals travel together, so that the balls stay partitioned by match. A join on the
+    # whole key would shuffle them into few large tasks.
+    ball = F.struct("innings_id", "comment_id")
+    fell = unique_dismissals(raw_dismissals).dropna(subset=BALL_KEY).groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(ball, F.struct("kind", "fielder_id")))).alias("fell"))
+    how = F.when(F.col("wicket"), F.col("fell")[ball])
     info = matches.select(F.col("id").alias("match_id"), "league", "season", "stage", "winner")
-    return (balls.join(fell, [*BALL_KEY, "wicket"], "left").join(info, "match_id", "left")
+    return (balls.join(fell, "match_id", "left").join(info, "match_id", "left")
             .select(*BALL_KEY, "league", "season", "stage", "winner", "over", "batting_team",
-                    "bowling_team", "batter_id", "bowler_id", "runs", "legal", "wicket", "kind",
-                    "fielder_id", "runs_before", "wickets_before", "legal_before", "target"))
+                    "bowling_team", "batter_id", "bowler_id", "runs", "legal", "wicket", how["kind"].alias("kind"),
+                    how["fielder_id"].alias("fielder_id"), "runs_before", "wickets_before", "legal_before", "target"))
 
 
 def player_matches(team_sheets: DataFrame, matches: DataFrame, raw_balls: DataFrame,
